@@ -13,12 +13,23 @@ from inkline.session import work_path
 from inkline.sources.tables import catalog_changes, page_events
 
 
-def catalog_apply_changes(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Apply the whole change feed in one batch: quarantine rejects, write the keyed table.
+def catalog_apply_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the change feed as a stream: quarantine rejects, upsert the keyed table by content id.
 
-    The streaming form of the same job is ``inkline.streaming.catalog_feed``.
+    The stream's checkpoint and tables live under ``root``; running again with
+    the same root applies only changes that arrived since.
     """
-    out_path = out_path or work_path(spark, "catalog")
+    from inkline.session import table_path
+    from inkline.streaming import catalog_feed
+
+    root = root or work_path(spark, "catalog")
+    catalog_feed.run(spark, table_path(tables_dir, "catalog_changes"), root)
+    return catalog_feed.read_catalog(spark, root)
+
+
+def catalog_apply_changes_batch(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """The same table rebuilt from the whole feed in one batch run."""
+    out_path = out_path or work_path(spark, "catalog-batch")
     changes = catalog_changes(spark, tables_dir)
     checked = validate_catalog_changes(changes)
     checked.where(~F.col("valid")).write.mode("overwrite").parquet(f"{out_path}/quarantine")

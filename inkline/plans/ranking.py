@@ -113,3 +113,17 @@ def top_content_history(
 ) -> DataFrame:
     R.check_size(size_sec)
     return R.top_content_history(counts_table(spark, tables_dir), size_sec, n, aggregate)
+
+
+def rank_counts_stream(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
+    """Run the counting stream over the event topic's records until drained; return the counts table.
+
+    The checkpoint and state live under ``state_root``, so running again with
+    the same root resumes where the stream stopped.
+    """
+    from inkline.session import table_path
+    from inkline.streaming import rank_counts
+
+    state_root = state_root or work_path(spark, "rank-stream")
+    counts = rank_counts.run(spark, table_path(tables_dir, "page_events"), state_root)
+    return counts.select(*R.COUNT_COLUMNS)

@@ -104,6 +104,16 @@ def current_index(spark: SparkSession, index_root: str) -> DataFrame:
     return read_postings(spark, path)
 
 
+def search_index_sync(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Keep the index current from the change feed (as a stream); return the current postings."""
+    from inkline.session import table_path
+    from inkline.streaming import catalog_feed
+
+    root = root or work_path(spark, "index-sync")
+    catalog_feed.run(spark, table_path(tables_dir, "catalog_changes"), root, with_index=True)
+    return catalog_feed.read_postings(spark, root)
+
+
 def _searchable(spark: SparkSession, tables_dir: str):
     docs = current_catalog(spark, tables_dir)
     requests = search_requests(spark, tables_dir)
