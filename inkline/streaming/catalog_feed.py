@@ -19,13 +19,20 @@ from pyspark.sql.types import StructType
 from inkline.operators import catalog as C
 from inkline.operators import text as X
 from inkline.operators.validate import validate_catalog_changes
-from inkline.streaming.state import BATCH_COLUMN, file_stream, latest_per_key, read_batches, write_batch
+from inkline.streaming.state import (
+    BATCH_COLUMN,
+    file_stream,
+    latest_per_key,
+    read_batches,
+    schema_of,
+    write_batch,
+)
 
-ROWS_SCHEMA = StructType.fromDDL(
+ROWS_SCHEMA = schema_of(
     "content_id STRING, title STRING, description STRING, tags ARRAY<STRING>, "
     "updated_at_ms BIGINT, topic_offset BIGINT, record_ts TIMESTAMP"
 )
-POSTINGS_SCHEMA = StructType.fromDDL("field STRING, term STRING, content_id STRING, tf BIGINT, dl BIGINT")
+POSTINGS_SCHEMA = schema_of("field STRING, term STRING, content_id STRING, tf BIGINT, dl BIGINT")
 
 
 def process_batch(batch: DataFrame, batch_id: int, root: str, with_index: bool = False) -> None:

@@ -22,12 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from inkline.operators import ranking as R
-from inkline.streaming.state import file_stream, latest_per_key, read_batches, write_batch
+from inkline.streaming.state import file_stream, latest_per_key, read_batches, schema_of, write_batch
 
-COUNTS_SCHEMA = StructType.fromDDL(
+COUNTS_SCHEMA = schema_of(
     "window_sec INT, window_end_ms BIGINT, content_id STRING, cnt BIGINT, last_write_ms BIGINT"
 )
-MAX_SEEN_SCHEMA = StructType.fromDDL("topic_part INT, max_seen_ms BIGINT")
+MAX_SEEN_SCHEMA = schema_of("topic_part INT, max_seen_ms BIGINT")
 COUNT_KEYS = ["window_sec", "window_end_ms", "content_id"]
 
 

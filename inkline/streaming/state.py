@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
@@ -64,3 +65,23 @@ def file_stream(
         reader = reader.option("pathGlobFilter", os.path.basename(source_path))
         source_path = os.path.dirname(source_path)
     return reader.parquet(source_path)
+
+
+_SIMPLE_TYPES = {
+    "STRING": T.StringType(),
+    "INT": T.IntegerType(),
+    "BIGINT": T.LongType(),
+    "DOUBLE": T.DoubleType(),
+    "BOOLEAN": T.BooleanType(),
+    "TIMESTAMP": T.TimestampType(),
+    "ARRAY<STRING>": T.ArrayType(T.StringType()),
+}
+
+
+def schema_of(spec: str) -> StructType:
+    """StructType from "name TYPE, ..." with simple types, built without a session."""
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.strip().split(None, 1)
+        fields.append(T.StructField(name, _SIMPLE_TYPES[type_name.strip().upper()], True))
+    return StructType(fields)
