@@ -115,9 +115,18 @@ def search_index_sync(spark: SparkSession, tables_dir: str, root: str | None = N
 
 
 def _searchable(spark: SparkSession, tables_dir: str):
-    docs = current_catalog(spark, tables_dir)
+    """Documents, requests and the index, written once to the shared folder and read back.
+
+    Search reads a built index, as the service does: the catalog and its
+    postings are materialized once instead of being re-derived by every branch
+    of the scoring plan.
+    """
+    path = work_path(spark, "search-docs")
+    current_catalog(spark, tables_dir).write.parquet(f"{path}/docs")
+    docs = spark.read.parquet(f"{path}/docs")
+    write_index(docs, path, mode="overwrite")
     requests = search_requests(spark, tables_dir)
-    return docs, requests, X.postings(docs), X.field_stats(docs)
+    return docs, requests, read_postings(spark, path), spark.read.parquet(f"{path}/field_stats")
 
 
 def search_match(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,13 +47,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this setting names storage every executor can reach. Only when
     it is unset (a local run or a test) a fresh folder is created and set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="inkline-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
