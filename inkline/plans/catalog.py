@@ -69,3 +69,20 @@ def catalog_change_records(spark: SparkSession, tables_dir: str, out_path: str |
     records = C.change_records(catalog_changes(spark, tables_dir))
     records.write.mode("append").parquet(out_path)
     return spark.read.parquet(out_path).select("topic_part", "topic_offset", "record_key", "value")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the catalog jobs.
+
+CATALOG_TABLE_SQL = r"""
+SELECT content_id, title, coalesce(description, '') AS description, coalesce(tags, []::VARCHAR[]) AS tags,
+       make_timestamp(updated_at_ms * 1000) AS updated_at
+FROM catalog_changes
+WHERE coalesce(regexp_matches(content_id, '[^\x00-\x20]'), false)
+  AND coalesce(regexp_matches(title, '[^\x00-\x20]'), false)
+QUALIFY row_number() OVER (PARTITION BY content_id ORDER BY topic_offset DESC, record_ts DESC) = 1
+"""
+
+CATALOG_LOOKUP_SQL = f"""
+SELECT * FROM ({CATALOG_TABLE_SQL}) c
+WHERE c.content_id IN (SELECT content_id FROM page_events)
+"""

@@ -127,3 +127,134 @@ def rank_counts_stream(spark: SparkSession, tables_dir: str, state_root: str | N
     state_root = state_root or work_path(spark, "rank-stream")
     counts = rank_counts.run(spark, table_path(tables_dir, "page_events"), state_root)
     return counts.select(*R.COUNT_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# ranking jobs return with their default arguments; the tests compare the jobs with it.
+
+_KEYED_RECORDS_SQL = """
+keyed AS (
+  SELECT topic_part, topic_offset, record_key AS content_id, (epoch_us(record_ts) // 1000) AS t,
+         max((epoch_us(record_ts) // 1000)) OVER (PARTITION BY topic_part ORDER BY topic_offset
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen_ms
+  FROM page_events WHERE record_key IS NOT NULL
+),
+sized AS (
+  SELECT k.*, s.window_sec, (k.t // (s.window_sec * 1000) + 1) * s.window_sec * 1000 AS window_end_ms
+  FROM keyed k CROSS JOIN (SELECT unnest([10, 60, 300]) AS window_sec) s
+)"""
+
+RANK_COUNTS_SQL = f"""
+WITH {_KEYED_RECORDS_SQL},
+counts AS (
+  SELECT window_sec::INTEGER AS window_sec, window_end_ms, content_id, count(*) AS cnt, max(t) AS last_write_ms
+  FROM sized WHERE max_seen_ms IS NULL OR window_end_ms > max_seen_ms
+  GROUP BY ALL
+)"""
+
+WINDOW_COUNT_SQL = r"""
+SELECT (ts // 60000 + 1) * 60000 AS window_end_ms, content_id, count(*) AS cnt
+FROM page_events
+WHERE coalesce(regexp_matches(event_id, '[^\x00-\x20]'), false)
+  AND coalesce(regexp_matches(content_id, '[^\x00-\x20]'), false)
+  AND ts > 0 AND props IS NOT NULL AND coalesce(props.action IN ('view', 'like'), false)
+GROUP BY ALL
+"""
+
+MULTI_WINDOW_COUNT_SQL = f"""
+WITH {_KEYED_RECORDS_SQL}
+SELECT window_sec::INTEGER AS window_sec, window_end_ms, content_id, count(*) AS cnt FROM sized GROUP BY ALL
+"""
+
+LATE_EVENT_DROP_SQL = f"""
+WITH {_KEYED_RECORDS_SQL}
+SELECT topic_part, topic_offset, window_sec::INTEGER AS window_sec, content_id, window_end_ms, max_seen_ms
+FROM sized WHERE window_end_ms <= max_seen_ms
+"""
+
+RANK_COUNTS_BATCH_SQL = f"""{RANK_COUNTS_SQL}
+SELECT window_sec, window_end_ms, content_id, cnt FROM counts
+"""
+
+LATEST_WINDOW_SQL = f"""{RANK_COUNTS_SQL}
+SELECT window_sec, max(window_end_ms) AS latest_end_ms FROM counts GROUP BY window_sec
+"""
+
+RECENT_WINDOWS_SQL = f"""{RANK_COUNTS_SQL},
+latest AS (SELECT max(window_end_ms) AS l FROM counts WHERE window_sec = 60)
+SELECT 0 AS slot, l AS window_end_ms, true AS has_counts FROM latest WHERE l IS NOT NULL
+"""
+
+WINDOW_TOP_K_SQL = f"""{RANK_COUNTS_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_sec, window_end_ms ORDER BY cnt DESC, content_id) AS rank
+  FROM counts
+)
+SELECT window_sec, window_end_ms, rank::INTEGER AS rank, content_id, cnt FROM ranked WHERE rank <= 30
+"""
+
+_READ_SQL = f"""{RANK_COUNTS_SQL},
+latest AS (SELECT max(window_end_ms) AS l FROM counts WHERE window_sec = 60),
+read AS (
+  SELECT c.*, row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, content_id) AS k
+  FROM counts c, latest WHERE c.window_sec = 60 AND c.window_end_ms = latest.l
+)"""
+
+TOP_CONTENT_SQL = f"""{_READ_SQL},
+sums AS (SELECT content_id, sum(cnt)::BIGINT AS cnt FROM read WHERE k <= 30 GROUP BY content_id)
+SELECT row_number() OVER (ORDER BY cnt DESC, content_id)::INTEGER AS rank, content_id, cnt
+FROM sums QUALIFY rank <= 10
+"""
+
+TOP_IDS_SQL = f"""{_READ_SQL},
+sums AS (SELECT content_id, sum(cnt)::BIGINT AS cnt FROM read WHERE k <= 30 GROUP BY content_id)
+SELECT row_number() OVER (ORDER BY cnt DESC, content_id)::INTEGER AS rank, content_id
+FROM sums QUALIFY rank <= 10
+"""
+
+TRAILING_SUM_SQL = f"""{_READ_SQL}
+SELECT content_id, sum(cnt)::BIGINT AS total, count(*)::INTEGER AS windows FROM read WHERE k <= 30 GROUP BY content_id
+"""
+
+EXACT_TOP_CONTENT_SQL = f"""{_READ_SQL},
+sums AS (SELECT content_id, sum(cnt)::BIGINT AS cnt FROM read GROUP BY content_id)
+SELECT row_number() OVER (ORDER BY cnt DESC, content_id)::INTEGER AS rank, content_id, cnt
+FROM sums QUALIFY rank <= 10
+"""
+
+AGGREGATION_RANGE_SQL = f"""{RANK_COUNTS_SQL}
+SELECT 60 AS window_sec, 1 AS aggregate, 3 AS read_factor, max(window_end_ms) AS start_ms,
+       max(window_end_ms) AS end_ms, max(window_end_ms) - 60000 AS covered_start_ms
+FROM counts WHERE window_sec = 60 HAVING count(*) > 0
+"""
+
+TOP_CONTENT_HISTORY_SQL = f"""{RANK_COUNTS_SQL},
+sized60 AS (SELECT * FROM counts WHERE window_sec = 60),
+cut AS (
+  SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, content_id) AS k FROM sized60
+),
+anchors AS (SELECT DISTINCT window_end_ms AS anchor_end_ms FROM sized60),
+fed AS (
+  SELECT a.anchor_end_ms, c.content_id, c.cnt FROM anchors a JOIN cut c
+    ON c.window_end_ms > a.anchor_end_ms - 3 * 60000 AND c.window_end_ms <= a.anchor_end_ms
+  WHERE c.k <= 30
+),
+sums AS (SELECT anchor_end_ms, content_id, sum(cnt)::BIGINT AS cnt FROM fed GROUP BY ALL)
+SELECT anchor_end_ms, row_number() OVER (PARTITION BY anchor_end_ms ORDER BY cnt DESC, content_id)::INTEGER AS rank,
+       content_id, cnt
+FROM sums QUALIFY rank <= 10
+"""
+
+RANK_EXPIRY_SQL = f"""{RANK_COUNTS_SQL},
+as_of AS (SELECT max((epoch_us(record_ts) // 1000)) AS a FROM page_events),
+windows AS (
+  SELECT window_sec, window_end_ms, max(last_write_ms) AS last_write_ms,
+         greatest(window_sec * 3, window_sec)::BIGINT * 1000 AS ttl
+  FROM counts GROUP BY window_sec, window_end_ms
+),
+pointer AS (SELECT window_sec, max(last_write_ms) AS lw FROM windows GROUP BY window_sec)
+SELECT w.window_sec, w.window_end_ms, w.last_write_ms, w.last_write_ms + w.ttl AS expires_ms,
+       as_of.a < p.lw + 2 * w.ttl AS pointer_live
+FROM windows w JOIN pointer p USING (window_sec), as_of
+WHERE as_of.a < w.last_write_ms + w.ttl
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from inkline.functions.strings import tokens
 from inkline.operators import search as S
 from inkline.operators import text as X
-from inkline.plans.catalog import current_catalog
+from inkline.plans.catalog import CATALOG_TABLE_SQL, current_catalog
 from inkline.session import work_path
 from inkline.sources.tables import search_requests
 
@@ -193,3 +193,73 @@ def title_suggest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.by_tag(search_requests(spark, tables_dir), current_catalog(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the index and lookup jobs.
+
+_DOCS_SQL = f"docs AS ({CATALOG_TABLE_SQL})"
+_FIELD_TOKENS_SQL = r"""
+ftoks AS (
+  SELECT content_id, 'title' AS field, list_transform(regexp_extract_all(title, '[\p{L}\p{Nd}]+'), lambda x: lower(x)) AS tokens
+  FROM docs
+  UNION ALL
+  SELECT content_id, 'description', list_transform(regexp_extract_all(description, '[\p{L}\p{Nd}]+'), lambda x: lower(x))
+  FROM docs
+)"""
+
+ANALYZE_TEXT_SQL = f"""
+WITH {_DOCS_SQL}, {_FIELD_TOKENS_SQL}
+SELECT content_id, field, (i - 1)::INTEGER AS position, tokens[i] AS token
+FROM ftoks, range(1, len(tokens) + 1) r(i)
+"""
+
+INDEX_BUILD_SQL = f"""
+WITH {_DOCS_SQL}, {_FIELD_TOKENS_SQL},
+t AS (SELECT field, content_id, len(tokens)::BIGINT AS dl, unnest(tokens) AS term FROM ftoks)
+SELECT field, term, content_id, count(*) AS tf, dl FROM t GROUP BY ALL
+UNION ALL
+SELECT 'tags', tag, content_id, 1::BIGINT, 1::BIGINT
+FROM (SELECT DISTINCT content_id, unnest(tags) AS tag FROM docs) WHERE tag IS NOT NULL
+"""
+
+INDEX_FIELD_STATS_SQL = f"""
+WITH {_DOCS_SQL}, {_FIELD_TOKENS_SQL},
+lengths AS (
+  SELECT field, len(tokens) AS dl FROM ftoks
+  UNION ALL
+  SELECT 'tags', len(list_distinct(tags)) FROM docs
+),
+postings AS ({INDEX_BUILD_SQL.replace("WITH " + _DOCS_SQL + ", " + _FIELD_TOKENS_SQL + ",", "WITH ")}),
+f AS (SELECT unnest(['title', 'description', 'tags']) AS field)
+SELECT f.field,
+       (SELECT count(*) FROM lengths l WHERE l.field = f.field AND l.dl > 0) AS n_docs,
+       (SELECT avg(dl) FROM lengths l WHERE l.field = f.field AND l.dl > 0) AS avgdl,
+       (SELECT count(DISTINCT term) FROM postings p WHERE p.field = f.field) AS n_terms
+FROM f
+"""
+
+SEARCH_BY_TAG_SQL = f"""
+WITH {_DOCS_SQL},
+r AS (SELECT query_id, q, coalesce(size, 10) AS size FROM search_requests WHERE endpoint = 'by_tag' AND q IS NOT NULL),
+m AS (
+  SELECT r.query_id, r.size, d.content_id, d.title FROM r JOIN docs d ON list_contains(d.tags, r.q)
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY content_id)::INTEGER AS rank, content_id, title
+FROM m QUALIFY rank <= size
+"""
+
+TITLE_SUGGEST_SQL = rf"""
+WITH {_DOCS_SQL},
+t AS (
+  SELECT DISTINCT title,
+         trim(regexp_replace(lower(substring(title, 1, 50)), '[^\p{{L}}]+', ' ', 'g'), ' ') AS norm
+  FROM docs
+),
+r AS (
+  SELECT query_id, trim(regexp_replace(lower(q), '[^\p{{L}}]+', ' ', 'g'), ' ') AS prefix, coalesce(size, 5) AS size
+  FROM search_requests WHERE endpoint = 'suggest' AND q IS NOT NULL
+),
+m AS (SELECT r.query_id, r.size, t.title FROM r JOIN t ON starts_with(t.norm, r.prefix) WHERE r.prefix <> '')
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY title)::INTEGER AS rank, title
+FROM m QUALIFY rank <= size
+"""

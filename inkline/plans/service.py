@@ -81,3 +81,89 @@ def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples = metric_samples(spark, tables_dir)
     grid = M.grid_of(samples)
     return M.alert_episodes(M.alert_states(samples, grid), grid)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the request-log jobs.
+
+_ROUTE_SQL = " ".join(
+    ["CASE"]
+    + [f"WHEN path = '/{r}' OR starts_with(path, '/{r}/') THEN '{r}'" for r in ["ingest", "rank", "catalog", "search", "generator"]]
+    + ["END"]
+)
+
+GATEWAY_LOG_PARSE_SQL = r"""
+WITH p AS (
+  SELECT host, logged_at, line,
+         ' : gw access rid=(\S+) method=(\S+) path=(\S+) (?:status=([0-9]{3})(?: (.*))?|error=(.*))$' AS re
+  FROM gateway_lines
+)
+SELECT host, logged_at,
+       nullif(regexp_extract(line, re, 1), 'null') AS rid,
+       regexp_extract(line, re, 2) AS method,
+       regexp_extract(line, re, 3) AS path,
+       CASE WHEN regexp_extract(line, re, 4) <> '' THEN regexp_extract(line, re, 4)::INTEGER END AS status,
+       CASE WHEN regexp_extract(line, re, 4) <> '' THEN regexp_extract(line, re, 5) END AS reason,
+       CASE WHEN regexp_extract(line, re, 4) = '' THEN regexp_extract(line, re, 6) END AS error
+FROM p WHERE regexp_matches(line, re)
+"""
+
+SLOW_REQUESTS_SQL = """
+SELECT DISTINCT request_id, ts, instance, method, path, status, duration_ms
+FROM request_log WHERE duration_ms > 1000
+"""
+
+REJECTIONS_BY_ROUTE_SQL = f"""
+SELECT coalesce({_ROUTE_SQL}, 'unknown') AS route, count(*) AS rejected
+FROM (SELECT DISTINCT request_id, path FROM request_log WHERE status = 429)
+GROUP BY 1
+"""
+
+LATENCY_HISTOGRAM_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT request_id, coalesce({_ROUTE_SQL}, 'unknown') AS route, duration_ms
+  FROM request_log WHERE duration_ms IS NOT NULL
+),
+b AS (SELECT unnest(['10', '50', '100', '200', '500', '1000', '2000', '+Inf']) AS le)
+SELECT route, le, count(*) FILTER (WHERE le = '+Inf' OR duration_ms <= le::DOUBLE) AS cnt
+FROM r, b GROUP BY route, le
+"""
+
+ROLLING_FAILURE_RATE_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT request_id, instance, {_ROUTE_SQL} AS route, ts,
+         CASE WHEN status IS NULL THEN 1 ELSE 0 END AS failed,
+         CASE WHEN duration_ms > 2000 THEN 1 ELSE 0 END AS slow
+  FROM request_log
+),
+w AS (
+  SELECT request_id, instance, route,
+         count(*) OVER win AS calls, avg(failed) OVER win AS failure_rate, avg(slow) OVER win AS slow_rate
+  FROM c WHERE route IS NOT NULL
+  WINDOW win AS (PARTITION BY instance, route ORDER BY ts, request_id ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+)
+SELECT request_id, instance, route, calls::INTEGER AS calls, failure_rate, slow_rate,
+       calls >= 10 AND failure_rate >= 0.5 AS failure_flag, calls >= 10 AND slow_rate >= 0.5 AS slow_flag
+FROM w
+"""
+
+_HEADER_SQL = "list_filter(map_entries(headers), lambda e: lower(e.key) = '{name}')[1].value"
+_TRIM_SQL = r"regexp_replace(split_part({v}, ',', 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+
+CLIENT_IP_SQL = f"""
+WITH r AS (SELECT DISTINCT request_id, remote_addr, headers FROM request_log),
+h AS (SELECT request_id, remote_addr, headers, {_HEADER_SQL.format(name="x-forwarded-for")} AS xff FROM r)
+SELECT request_id,
+       CASE WHEN xff IS NOT NULL AND NOT regexp_full_match(xff, '\\s*') THEN {_TRIM_SQL.format(v="xff")}
+            ELSE coalesce(remote_addr, 'unknown') END AS gateway_client,
+       coalesce(
+         {", ".join(
+             "CASE WHEN length(" + _HEADER_SQL.format(name=n.lower()) + ") > 0 AND lower("
+             + _HEADER_SQL.format(name=n.lower()) + ") <> 'unknown' THEN "
+             + _TRIM_SQL.format(v=_HEADER_SQL.format(name=n.lower())) + " END"
+             for n in ["X-Forwarded-For", "X-Real-IP", "Proxy-Client-IP", "WL-Proxy-Client-IP", "HTTP_X_FORWARDED_FOR",
+                       "HTTP_X_FORWARDED", "HTTP_X_CLUSTER_CLIENT_IP", "HTTP_CLIENT_IP", "HTTP_FORWARDED_FOR",
+                       "HTTP_FORWARDED", "HTTP_VIA", "REMOTE_ADDR"]
+         )},
+         remote_addr) AS ingest_client
+FROM h
+"""
