@@ -167,3 +167,15 @@ SELECT request_id,
          remote_addr) AS ingest_client
 FROM h
 """
+
+
+def rejection_rate_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate-limit rejections per second by route over 1 minute, as the overview dashboard charts them."""
+    samples = metric_samples(spark, tables_dir)
+    return M.counter_rate(samples, M.RATELIMIT_REJECTED, None, 60, ("route",), M.grid_of(samples))
+
+
+def search_request_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search requests per second by instance over 1 minute, as the search dashboard charts them."""
+    samples = metric_samples(spark, tables_dir)
+    return M.counter_rate(samples, M.REQUESTS_COUNT, {"uri": ("=~", "/search.*")}, 60, ("instance",), M.grid_of(samples))
