@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from inkline.operators import ranking as R
 from inkline.operators.validate import valid_topic_events
-from inkline.session import work_path
+from inkline.session import materialize, work_path
 from inkline.sources.tables import page_events
 
 
@@ -23,6 +23,16 @@ def counts_table(spark: SparkSession, tables_dir: str, sizes: Sequence[int] = R.
     return R.rank_counts(page_events(spark, tables_dir), sizes, **kw)
 
 
+def stored_counts(spark: SparkSession, tables_dir: str, sizes: Sequence[int] = R.DEFAULT_SIZES) -> DataFrame:
+    """The counts table computed once for a read job.
+
+    Reads of one size only need that size's counts (lateness does not depend
+    on the size), and the table is materialized so the read's branches (the
+    latest pointer and the windows it selects) do not recompute it.
+    """
+    return materialize(counts_table(spark, tables_dir, sizes))
+
+
 def window_count(spark: SparkSession, tables_dir: str, size_sec: int = 60) -> DataFrame:
     """Valid events per content id in tumbling windows of one size, by event time."""
     valid = valid_topic_events(page_events(spark, tables_dir))
@@ -62,13 +72,13 @@ def rank_expiry(spark: SparkSession, tables_dir: str, as_of_ms: int | None = Non
     events = page_events(spark, tables_dir)
     if as_of_ms is None:
         as_of_ms = events.agg(F.max(F.unix_millis("record_ts"))).first()[0] or 0
-    return R.live_windows(counts_table(spark, tables_dir), int(as_of_ms), ttl_factor)
+    return R.live_windows(stored_counts(spark, tables_dir), int(as_of_ms), ttl_factor)
 
 
 def recent_windows(spark: SparkSession, tables_dir: str, size_sec: int = 60, aggregate: int = 1) -> DataFrame:
     R.check_size(size_sec)
     R.check_read_args(1, aggregate)
-    return R.recent_windows(counts_table(spark, tables_dir), size_sec, aggregate)
+    return R.recent_windows(stored_counts(spark, tables_dir, [size_sec]), size_sec, aggregate)
 
 
 def window_top_k(spark: SparkSession, tables_dir: str, n: int = 10, read_factor: int = R.READ_FACTOR) -> DataFrame:
@@ -81,7 +91,7 @@ def top_content(
     """Top N content ids over the latest windows of one size, as the ranking read answers."""
     size = R.parse_window(window)
     R.check_read_args(n, aggregate)
-    return R.top_content(counts_table(spark, tables_dir), size, n, aggregate, R.READ_FACTOR)
+    return R.top_content(stored_counts(spark, tables_dir, [size]), size, n, aggregate, R.READ_FACTOR)
 
 
 def top_ids(spark: SparkSession, tables_dir: str, window: str = "60s", n: int = 10, aggregate: int = 1) -> DataFrame:
@@ -92,7 +102,7 @@ def trailing_sum(
     spark: SparkSession, tables_dir: str, size_sec: int = 60, n: int = 10, aggregate: int = 1
 ) -> DataFrame:
     R.check_size(size_sec)
-    return R.trailing_sum(counts_table(spark, tables_dir), size_sec, n, aggregate, R.READ_FACTOR)
+    return R.trailing_sum(stored_counts(spark, tables_dir, [size_sec]), size_sec, n, aggregate, R.READ_FACTOR)
 
 
 def exact_top_content(
@@ -100,19 +110,19 @@ def exact_top_content(
 ) -> DataFrame:
     """Top N with exact sums over the windows read (no per-window cut)."""
     R.check_size(size_sec)
-    return R.top_content(counts_table(spark, tables_dir), size_sec, n, aggregate, None)
+    return R.top_content(stored_counts(spark, tables_dir, [size_sec]), size_sec, n, aggregate, None)
 
 
 def aggregation_range(spark: SparkSession, tables_dir: str, size_sec: int = 60, aggregate: int = 1) -> DataFrame:
     R.check_size(size_sec)
-    return R.aggregation_range(counts_table(spark, tables_dir), size_sec, aggregate)
+    return R.aggregation_range(counts_table(spark, tables_dir, [size_sec]), size_sec, aggregate)
 
 
 def top_content_history(
     spark: SparkSession, tables_dir: str, size_sec: int = 60, n: int = 10, aggregate: int = 3
 ) -> DataFrame:
     R.check_size(size_sec)
-    return R.top_content_history(counts_table(spark, tables_dir), size_sec, n, aggregate)
+    return R.top_content_history(stored_counts(spark, tables_dir, [size_sec]), size_sec, n, aggregate)
 
 
 def rank_counts_stream(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
