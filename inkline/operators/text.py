@@ -107,6 +107,30 @@ def field_stats(docs: DataFrame, tokenizer: Tokenizer = tokens) -> DataFrame:
     )
 
 
+def stats_from_postings(post: DataFrame) -> DataFrame:
+    """Field statistics from a built index, without analysing the text again.
+
+    A document has a field when it has a posting in it; its length is ``dl``
+    for analysed fields and its number of distinct tags for ``tags``.
+    """
+    per_doc = post.groupBy("field", "content_id").agg(
+        F.when(F.first("field") == TAGS, F.count(F.lit(1))).otherwise(F.max("dl")).alias("dl")
+    )
+    lengths = per_doc.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
+    terms = post.groupBy("field").agg(F.countDistinct("term").alias("n_terms"))
+    all_fields = post.sparkSession.createDataFrame([(f,) for f in FIELDS], "field string")
+    return (
+        all_fields.join(lengths, "field", "left")
+        .join(terms, "field", "left")
+        .select(
+            "field",
+            F.coalesce("n_docs", F.lit(0)).cast("bigint").alias("n_docs"),
+            F.col("avgdl").cast("double").alias("avgdl"),
+            F.coalesce("n_terms", F.lit(0)).cast("bigint").alias("n_terms"),
+        )
+    )
+
+
 def edge_ngrams(docs: DataFrame, min_len: int = 2, max_len: int = 20, tokenizer: Tokenizer = tokens) -> DataFrame:
     """Prefixes of ``min_len``..``max_len`` code points of every word of titles and descriptions."""
     words = analyze(docs, tokenizer).withColumn("n", F.char_length("token"))

@@ -46,13 +46,17 @@ def write_index(docs: DataFrame, path: str, tokenizer=tokens, mode: str = "ignor
     """
     (
         X.postings(docs, tokenizer)
-        .repartitionByRange("field", "term")
         .sortWithinPartitions("field", "term", "content_id")
         .write.mode(mode)
         .partitionBy("field")
         .parquet(f"{path}/postings")
     )
-    X.field_stats(docs, tokenizer).write.mode(mode).parquet(f"{path}/field_stats")
+    written = spark_of(docs).read.parquet(f"{path}/postings")
+    X.stats_from_postings(written.select(*X.POSTING_COLUMNS)).write.mode(mode).parquet(f"{path}/field_stats")
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
 
 
 def read_postings(spark: SparkSession, path: str) -> DataFrame:
@@ -114,19 +118,40 @@ def search_index_sync(spark: SparkSession, tables_dir: str, root: str | None = N
     return catalog_feed.read_postings(spark, root)
 
 
-def _searchable(spark: SparkSession, tables_dir: str):
-    """Documents, requests and the index, written once to the shared folder and read back.
+def _feed_fingerprint(changes: DataFrame) -> str:
+    """Content fingerprint of the change feed: row count and a hash sum of record positions."""
+    row = changes.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("content_id", "topic_part", "topic_offset", "record_ts").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return f"{row['n']}-{row['h'] or 0}".replace("-", "m")
 
-    Search reads a built index, as the service does: the catalog and its
-    postings are materialized once instead of being re-derived by every branch
-    of the scoring plan.
+
+def searchable_index(spark: SparkSession, tables_dir: str):
+    """Documents, postings and field statistics of the current catalog, built once per feed content.
+
+    Search reads a built index, as the service does. The index is written to
+    the shared folder under a fingerprint of the change feed, so later search
+    jobs over the same feed read it instead of rebuilding it, and a changed
+    feed gets a new index.
     """
-    path = work_path(spark, "search-docs")
-    current_catalog(spark, tables_dir).write.parquet(f"{path}/docs")
+    from inkline.session import checkpoint_root
+    from inkline.sources.tables import catalog_changes
+
+    path = f"{checkpoint_root(spark)}/search-index-{_feed_fingerprint(catalog_changes(spark, tables_dir))}"
+    try:
+        spark.read.parquet(f"{path}/ready").first()
+    except AnalysisException:
+        current_catalog(spark, tables_dir).write.mode("overwrite").parquet(f"{path}/docs")
+        write_index(spark.read.parquet(f"{path}/docs"), path, mode="overwrite")
+        spark.createDataFrame([(1,)], "ready int").write.mode("overwrite").parquet(f"{path}/ready")
     docs = spark.read.parquet(f"{path}/docs")
-    write_index(docs, path, mode="overwrite")
-    requests = search_requests(spark, tables_dir)
-    return docs, requests, read_postings(spark, path), spark.read.parquet(f"{path}/field_stats")
+    return docs, read_postings(spark, path), spark.read.parquet(f"{path}/field_stats")
+
+
+def _searchable(spark: SparkSession, tables_dir: str):
+    docs, postings, stats = searchable_index(spark, tables_dir)
+    return docs, search_requests(spark, tables_dir), postings, stats
 
 
 def search_match(spark: SparkSession, tables_dir: str) -> DataFrame:
