@@ -22,11 +22,15 @@ from inkline.operators.validate import validate_catalog_changes
 from inkline.streaming.state import (
     BATCH_COLUMN,
     file_stream,
-    latest_per_key,
+    last_snapshot,
     read_batches,
     schema_of,
+    read_state,
     write_batch,
+    write_state,
 )
+# Micro-batches between full snapshots of the catalog rows.
+SNAPSHOT_EVERY = 20
 
 ROWS_SCHEMA = schema_of(
     "content_id STRING, title STRING, description STRING, tags ARRAY<STRING>, "
@@ -35,7 +39,9 @@ ROWS_SCHEMA = schema_of(
 POSTINGS_SCHEMA = schema_of("field STRING, term STRING, content_id STRING, tf BIGINT, dl BIGINT")
 
 
-def process_batch(batch: DataFrame, batch_id: int, root: str, with_index: bool = False) -> None:
+def process_batch(
+    batch: DataFrame, batch_id: int, root: str, with_index: bool = False, snapshot_every: int = SNAPSHOT_EVERY
+) -> None:
     spark = batch.sparkSession
     checked = validate_catalog_changes(batch)
     rejected = checked.where(~F.col("valid"))
@@ -48,12 +54,17 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, with_index: bool =
         batch_id,
     )
     accepted = C.accepted_changes(batch)
-    stored = latest_per_key(read_batches(spark, f"{root}/rows", ROWS_SCHEMA, before=batch_id), ["content_id"])
+    stored = read_state(spark, f"{root}/rows", ROWS_SCHEMA, ["content_id"], before=batch_id).select(
+        *ROWS_SCHEMA.fieldNames()
+    )
+    snapshot = batch_id > 0 and batch_id % snapshot_every == 0
     touched_ids = accepted.select("content_id").distinct()
-    touched = stored.join(touched_ids, "content_id", "left_semi").select(*ROWS_SCHEMA.fieldNames())
-    winners = C.latest_rows(touched.unionByName(accepted.select(*ROWS_SCHEMA.fieldNames())))
-    write_batch(winners.select(*ROWS_SCHEMA.fieldNames()), f"{root}/rows", batch_id)
+    carried = stored if snapshot else stored.join(touched_ids, "content_id", "left_semi")
+    winners = C.latest_rows(carried.unionByName(accepted.select(*ROWS_SCHEMA.fieldNames())))
+    write_state(winners.select(*ROWS_SCHEMA.fieldNames()), f"{root}/rows", batch_id, snapshot)
     if with_index:
+        # Postings are written for the documents this batch wrote: the touched
+        # ones, or every document in a snapshot batch.
         written = spark.read.parquet(f"{root}/rows/{BATCH_COLUMN}={int(batch_id)}")
         write_batch(X.postings(C.present(written)), f"{root}/postings", batch_id)
         write_batch(X.field_stats(read_catalog(spark, root)), f"{root}/field_stats", batch_id)
@@ -61,7 +72,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, with_index: bool =
 
 def read_rows(spark: SparkSession, root: str) -> DataFrame:
     """Winning stored row per content id, with the batch that wrote it."""
-    return latest_per_key(read_batches(spark, f"{root}/rows", ROWS_SCHEMA), ["content_id"])
+    return read_state(spark, f"{root}/rows", ROWS_SCHEMA, ["content_id"])
 
 
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -71,9 +82,12 @@ def read_catalog(spark: SparkSession, root: str) -> DataFrame:
 def read_postings(spark: SparkSession, root: str) -> DataFrame:
     """Postings of every document's latest version only."""
     versions = read_rows(spark, root).select("content_id", BATCH_COLUMN)
+    postings = read_batches(spark, f"{root}/postings", POSTINGS_SCHEMA)
+    snapshot = last_snapshot(spark, f"{root}/rows")
+    if snapshot is not None:
+        postings = postings.where(F.col(BATCH_COLUMN) >= snapshot)
     return (
-        read_batches(spark, f"{root}/postings", POSTINGS_SCHEMA)
-        .join(versions, ["content_id", BATCH_COLUMN], "left_semi")
+        postings.join(versions, ["content_id", BATCH_COLUMN], "left_semi")
         .select(*POSTINGS_SCHEMA.fieldNames())
     )
 
@@ -85,10 +99,11 @@ def start(
     with_index: bool = False,
     max_files_per_trigger: int | None = None,
     schema: StructType | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     stream = file_stream(spark, source_path, max_files_per_trigger, schema)
     return (
-        stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, root, with_index))
+        stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, root, with_index, snapshot_every))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -22,13 +22,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from inkline.operators import ranking as R
-from inkline.streaming.state import file_stream, latest_per_key, read_batches, schema_of, write_batch
+from inkline.streaming.state import (
+    file_stream,
+    read_state,
+    schema_of,
+    write_state,
+)
 
 COUNTS_SCHEMA = schema_of(
     "window_sec INT, window_end_ms BIGINT, content_id STRING, cnt BIGINT, last_write_ms BIGINT"
 )
 MAX_SEEN_SCHEMA = schema_of("topic_part INT, max_seen_ms BIGINT")
 COUNT_KEYS = ["window_sec", "window_end_ms", "content_id"]
+# Micro-batches between full snapshots of the counts table.
+SNAPSHOT_EVERY = 20
 
 
 def process_batch(
@@ -36,25 +43,31 @@ def process_batch(
     batch_id: int,
     state_root: str,
     sizes: Sequence[int] = R.DEFAULT_SIZES,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> None:
-    """Fold one micro-batch of topic records into the counts table under ``state_root``."""
+    """Fold one micro-batch of topic records into the counts table under ``state_root``.
+
+    Every ``snapshot_every`` batches the batch writes all rows, so readers
+    never go back further than the last snapshot.
+    """
     spark = batch.sparkSession
-    prior_max = latest_per_key(
-        read_batches(spark, f"{state_root}/max_seen", MAX_SEEN_SCHEMA, before=batch_id), ["topic_part"]
-    ).select("topic_part", "max_seen_ms")
+    prior_max = read_state(spark, f"{state_root}/max_seen", MAX_SEEN_SCHEMA, ["topic_part"], before=batch_id).select(
+        "topic_part", "max_seen_ms"
+    )
     records = R.keyed_records(batch)
     marked = R.mark_late(records, sizes, prior_max=prior_max)
     delta = R.aggregate_counts(marked.where(~F.col("late")))
-    stored = latest_per_key(
-        read_batches(spark, f"{state_root}/counts", COUNTS_SCHEMA, before=batch_id), COUNT_KEYS
+    stored = read_state(spark, f"{state_root}/counts", COUNTS_SCHEMA, COUNT_KEYS, before=batch_id).select(
+        *COUNTS_SCHEMA.fieldNames()
     )
-    touched = stored.join(delta.select(*COUNT_KEYS), COUNT_KEYS, "left_semi")
+    snapshot = batch_id > 0 and batch_id % snapshot_every == 0
+    carried = stored if snapshot else stored.join(delta.select(*COUNT_KEYS), COUNT_KEYS, "left_semi")
     revised = (
-        delta.unionByName(touched.select(*COUNTS_SCHEMA.fieldNames()))
+        delta.unionByName(carried)
         .groupBy(*COUNT_KEYS)
         .agg(F.sum("cnt").cast("bigint").alias("cnt"), F.max("last_write_ms").alias("last_write_ms"))
     )
-    write_batch(revised, f"{state_root}/counts", batch_id)
+    write_state(revised, f"{state_root}/counts", batch_id, snapshot)
     seen = (
         records.groupBy("topic_part")
         .agg(F.max("t").alias("max_seen_ms"))
@@ -62,7 +75,8 @@ def process_batch(
         .groupBy("topic_part")
         .agg(F.max("max_seen_ms").alias("max_seen_ms"))
     )
-    write_batch(seen, f"{state_root}/max_seen", batch_id)
+    # Every version holds all partitions, so each one is a snapshot.
+    write_state(seen, f"{state_root}/max_seen", batch_id, snapshot=True)
 
 
 def start(
@@ -72,11 +86,12 @@ def start(
     sizes: Sequence[int] = R.DEFAULT_SIZES,
     max_files_per_trigger: int | None = None,
     schema: StructType | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Start the counting stream over a folder of topic record files; runs until input is drained."""
     stream = file_stream(spark, source_path, max_files_per_trigger, schema)
     return (
-        stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, state_root, sizes))
+        stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, state_root, sizes, snapshot_every))
         .option("checkpointLocation", f"{state_root}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -85,9 +100,7 @@ def start(
 
 def read_counts(spark: SparkSession, state_root: str) -> DataFrame:
     """The counts table as the stream leaves it: the latest version of every row."""
-    return latest_per_key(read_batches(spark, f"{state_root}/counts", COUNTS_SCHEMA), COUNT_KEYS).select(
-        *COUNTS_SCHEMA.fieldNames()
-    )
+    return read_state(spark, f"{state_root}/counts", COUNTS_SCHEMA, COUNT_KEYS).select(*COUNTS_SCHEMA.fieldNames())
 
 
 def run(spark: SparkSession, source_path: str, state_root: str, **kw) -> DataFrame:

@@ -37,6 +37,36 @@ def read_batches(spark: SparkSession, path: str, schema: StructType, before: int
     return df
 
 
+def _snapshots_path(path: str) -> str:
+    return f"{path}-snapshots"
+
+
+def last_snapshot(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Batch id of the latest full snapshot written before ``before`` (a tiny marker table)."""
+    markers = read_batches(spark, _snapshots_path(path), StructType([T.StructField("snapshot", T.LongType())]), before)
+    row = markers.agg(F.max(BATCH_COLUMN)).first()
+    return None if row is None or row[0] is None else int(row[0])
+
+
+def read_state(
+    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], before: int | None = None
+) -> DataFrame:
+    """Latest row per key, reading only versions since the last full snapshot."""
+    df = read_batches(spark, path, schema, before)
+    snapshot = last_snapshot(spark, path, before)
+    if snapshot is not None:
+        df = df.where(F.col(BATCH_COLUMN) >= snapshot)
+    return latest_per_key(df, keys)
+
+
+def write_state(df: DataFrame, path: str, batch_id: int, snapshot: bool = False) -> None:
+    """Write a batch's version; a snapshot version holds every key and is marked as such."""
+    write_batch(df, path, batch_id)
+    if snapshot:
+        marker = df.sparkSession.createDataFrame([(int(batch_id),)], "snapshot bigint")
+        write_batch(marker, _snapshots_path(path), batch_id)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the row of the greatest batch id (a partial aggregate, so hot keys combine map-side)."""
     values = [c for c in df.columns if c not in keys and c != BATCH_COLUMN]

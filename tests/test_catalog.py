@@ -2,6 +2,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from inkline.operators import catalog as C
@@ -63,16 +65,17 @@ def test_change_records_fill_defaults(spark):
     assert "w-3" not in recs
 
 
-def test_streamed_catalog_equals_batch_across_restart(spark, small, tmp_path):
+@pytest.mark.parametrize("snapshot_every", [1, 20])
+def test_streamed_catalog_equals_batch_across_restart(spark, small, tmp_path, snapshot_every):
     src = str(tmp_path / "feed")
     all_changes = spark.read.parquet(f"{small}/catalog_changes.parquet")
     cut = all_changes.approxQuantile("topic_offset", [0.5], 0.0)[0]
     all_changes.where(F.col("topic_offset") <= cut).coalesce(1).write.parquet(f"{src}/part=0")
     root = str(tmp_path / "state")
     schema = all_changes.schema
-    catalog_feed.run(spark, src, root, with_index=True, schema=schema)
+    catalog_feed.run(spark, src, root, with_index=True, schema=schema, snapshot_every=snapshot_every)
     all_changes.where(F.col("topic_offset") > cut).coalesce(1).write.parquet(f"{src}/part=1")
-    catalog_feed.run(spark, src, root, with_index=True, schema=schema)
+    catalog_feed.run(spark, src, root, with_index=True, schema=schema, snapshot_every=snapshot_every)
     expected = jobs.current_catalog(spark, small)
     assert rows(catalog_feed.read_catalog(spark, root)) == rows(expected)
     from inkline.operators.text import postings

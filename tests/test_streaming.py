@@ -5,7 +5,11 @@ from inkline.streaming import rank_counts
 from tests.conftest import rows
 
 
-def test_stream_equals_batch_across_restart_and_replay(spark, small, tmp_path):
+import pytest
+
+
+@pytest.mark.parametrize("snapshot_every", [1, 2, 20])
+def test_stream_equals_batch_across_restart_and_replay(spark, small, tmp_path, snapshot_every):
     events = spark.read.parquet(f"{small}/page_events.parquet")
     src = str(tmp_path / "topic")
     root = str(tmp_path / "state")
@@ -14,15 +18,15 @@ def test_stream_equals_batch_across_restart_and_replay(spark, small, tmp_path):
     # Each file holds a later offset range of every partition, as a topic delivers them.
     for i, (lo, hi) in enumerate(bounds[:2]):
         events.where((F.col("topic_offset") > lo) & (F.col("topic_offset") <= hi)).coalesce(1).write.parquet(f"{src}/f={i}")
-    rank_counts.run(spark, src, root, max_files_per_trigger=1, schema=events.schema)
+    rank_counts.run(spark, src, root, max_files_per_trigger=1, schema=events.schema, snapshot_every=snapshot_every)
     lo, hi = bounds[2]
     last = events.where((F.col("topic_offset") > lo) & (F.col("topic_offset") <= hi))
     last.coalesce(1).write.parquet(f"{src}/f=2")
-    rank_counts.run(spark, src, root, max_files_per_trigger=1, schema=events.schema)
+    rank_counts.run(spark, src, root, max_files_per_trigger=1, schema=events.schema, snapshot_every=snapshot_every)
     expected = rows(R.rank_counts(events).select(*R.COUNT_COLUMNS))
     assert rows(rank_counts.read_counts(spark, root).select(*R.COUNT_COLUMNS)) == expected
     # Replaying the last micro-batch rewrites the same rows.
     batches = sorted(p.name for p in (tmp_path / "state" / "counts").iterdir() if p.name.startswith("batch_id="))
     last_id = int(batches[-1].split("=")[1])
-    rank_counts.process_batch(last.withColumn("f", F.lit(2)), last_id, root)
+    rank_counts.process_batch(last.withColumn("f", F.lit(2)), last_id, root, snapshot_every=snapshot_every)
     assert rows(rank_counts.read_counts(spark, root).select(*R.COUNT_COLUMNS)) == expected
