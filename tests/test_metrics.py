@@ -57,5 +57,9 @@ def test_alert_runs_fire_after_their_hold(spark):
     assert states[0].state == "pending"
     fired = [s for s in states if s.state == "firing"]
     assert fired and (fired[0].eval_ts - states[0].eval_ts).total_seconds() == 60
+    # A condition holding from the first evaluation time holds at every evaluation time so far.
+    early = samples(spark, [("resilience4j_circuitbreaker_state", {"state": "open"}, 5 * i, 1.0) for i in range(0, 60)])
+    first = M.alert_states(early, M.grid_of(early)).orderBy("eval_ts").first()
+    assert first.state == "firing"
     episodes = M.alert_episodes(M.alert_states(df, grid), grid).collect()
     assert len(episodes) == 1 and episodes[0].fired_at == fired[0].eval_ts
