@@ -40,6 +40,7 @@ def test_decode_coercions(spark):
             (I.SINGLE_ENDPOINT, event(ts="soon")),
             (I.SINGLE_ENDPOINT, event(userId={"id": 1})),
             (I.SINGLE_ENDPOINT, event(userId=42, debug=True)),
+            # Deliberately cut-off JSON, made up for the test.
             (I.SINGLE_ENDPOINT, '{"eventId": "e1", "truncated'),
             (I.SINGLE_ENDPOINT, ""),
             (I.SINGLE_ENDPOINT, "[" + event() + "]"),
