@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkline.operators import catalog as C
+from inkline.operators.ingest import topic_partition
 from inkline.operators.validate import validate_catalog_changes
 from inkline.session import work_path
 from inkline.sources.tables import catalog_changes, page_events
 
 
+# Partitions of the change feed; every record of a content id goes to one of them.
+FEED_PARTITIONS = 6
+
+
 def catalog_apply_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Apply the change feed as a stream: quarantine rejects, upsert the keyed table by content id.
 
@@ -66,8 +71,10 @@ def catalog_lookup(spark: SparkSession, tables_dir: str, ids: DataFrame | list[s
 def catalog_change_records(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Change-feed records of accepted changes, appended one partition per content id."""
     out_path = out_path or work_path(spark, "catalog-feed")
-    records = C.change_records(catalog_changes(spark, tables_dir))
-    records.write.mode("append").parquet(out_path)
+    records = C.change_records(catalog_changes(spark, tables_dir)).withColumn(
+        "feed_part", topic_partition(F.col("record_key"), FEED_PARTITIONS)
+    )
+    records.sortWithinPartitions("feed_part").write.mode("append").partitionBy("feed_part").parquet(out_path)
     return spark.read.parquet(out_path).select("topic_part", "topic_offset", "record_key", "value")
 
 
