@@ -39,3 +39,9 @@ def code_points(col: Column | str) -> Column:
     """Length in Unicode code points (Spark's ``char_length`` counts code points)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.char_length(c)
+
+
+def floor_div(value: Column, divisor: int) -> Column:
+    """Exact integer floor division of a long by a positive constant (no floating point)."""
+    d = F.lit(int(divisor)).cast("bigint")
+    return F.call_function("div", value - F.pmod(value, d), d)

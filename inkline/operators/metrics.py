@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inkline.functions.strings import floor_div
+
 DEFAULT_STEP_S = 30
 # Time span of one chunk of a series in the previous-sample scan.
 DEFAULT_CHUNK_S = 3600
@@ -99,7 +101,7 @@ def with_previous(samples: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFra
         "metric",
         _series_key().alias("series"),
         (F.unix_micros("ts") / 1e6).alias("t"),
-        F.floor(F.unix_micros("ts") / F.lit(chunk_us)).cast("bigint").alias("chunk"),
+        floor_div(F.unix_micros("ts"), chunk_us).alias("chunk"),
         "value",
     ).dropDuplicates(["metric", "series", "t"])
     last = s.groupBy("metric", "series", "chunk").agg(F.max_by(F.struct("t", "value"), "t").alias("last"))

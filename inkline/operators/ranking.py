@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inkline.functions.strings import floor_div
+
 DEFAULT_SIZES: tuple[int, ...] = (10, 60, 300)
 # Window labels the read path accepts, and their sizes in seconds.
 WINDOW_LABELS = {"10s": 10, "60s": 60, "300s": 300}
@@ -82,7 +84,7 @@ def with_max_seen(
     ``prior_max`` (topic_part, max_seen_ms) carries state from earlier input,
     as the streaming job does between micro-batches.
     """
-    chunked = records.withColumn("chunk", F.floor(F.col("topic_offset") / F.lit(chunk_offsets)).cast("bigint"))
+    chunked = records.withColumn("chunk", floor_div(F.col("topic_offset"), chunk_offsets))
     chunk_max = chunked.groupBy("topic_part", "chunk").agg(F.max("t").alias("chunk_max"))
     if prior_max is not None:
         chunk_max = chunk_max.unionByName(

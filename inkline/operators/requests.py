@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkline.functions.strings import trim_control
+from inkline.functions.strings import floor_div, trim_control
 
 # Gateway routes, matched by path prefix (case-sensitive).
 ROUTES = ["ingest", "rank", "catalog", "search", "generator"]
@@ -164,7 +164,7 @@ def rolling_failure_rate(log: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECO
         F.coalesce(F.col("duration_ms") > BREAKER_SLOW_MS, F.lit(False)).cast("int").alias("slow"),
     ).where(F.col("route").isNotNull())
     chunk_us = int(chunk_seconds) * 1_000_000
-    calls = calls.withColumn("chunk", F.floor(F.unix_micros("ts") / F.lit(chunk_us)).cast("bigint"))
+    calls = calls.withColumn("chunk", floor_div(F.unix_micros("ts"), chunk_us))
     series = ["instance", "route"]
     totals = calls.groupBy(*series, "chunk").agg(
         F.count(F.lit(1)).alias("n"), F.sum("failed").alias("f"), F.sum("slow").alias("s")
