@@ -24,8 +24,10 @@ from pyspark.sql.types import StructType
 from inkline.operators import ranking as R
 from inkline.streaming.state import (
     file_stream,
+    read_batches,
     read_state,
     schema_of,
+    write_batch,
     write_state,
 )
 
@@ -36,6 +38,8 @@ MAX_SEEN_SCHEMA = schema_of("topic_part INT, max_seen_ms BIGINT")
 COUNT_KEYS = ["window_sec", "window_end_ms", "content_id"]
 # Micro-batches between full snapshots of the counts table.
 SNAPSHOT_EVERY = 20
+# Partitions of the event topic; windows close only once all of them have been seen.
+TOPIC_PARTITIONS = 24
 
 
 def process_batch(
@@ -44,11 +48,15 @@ def process_batch(
     state_root: str,
     sizes: Sequence[int] = R.DEFAULT_SIZES,
     snapshot_every: int = SNAPSHOT_EVERY,
+    topic_partitions: int = TOPIC_PARTITIONS,
 ) -> None:
     """Fold one micro-batch of topic records into the counts table under ``state_root``.
 
-    Every ``snapshot_every`` batches the batch writes all rows, so readers
-    never go back further than the last snapshot.
+    Every ``snapshot_every`` batches the batch rewrites the open rows in full,
+    so readers never go back further than the last snapshot, and retires
+    closed windows to an append-only table: once every topic partition has
+    seen a record time at or after a window's end, any later record of that
+    window is late, so its counts are final.
     """
     spark = batch.sparkSession
     prior_max = read_state(spark, f"{state_root}/max_seen", MAX_SEEN_SCHEMA, ["topic_part"], before=batch_id).select(
@@ -67,7 +75,6 @@ def process_batch(
         .groupBy(*COUNT_KEYS)
         .agg(F.sum("cnt").cast("bigint").alias("cnt"), F.max("last_write_ms").alias("last_write_ms"))
     )
-    write_state(revised, f"{state_root}/counts", batch_id, snapshot)
     seen = (
         records.groupBy("topic_part")
         .agg(F.max("t").alias("max_seen_ms"))
@@ -75,6 +82,14 @@ def process_batch(
         .groupBy("topic_part")
         .agg(F.max("max_seen_ms").alias("max_seen_ms"))
     )
+    if snapshot:
+        # The time every partition has reached (a few rows), once all partitions have been seen.
+        reached = seen.agg(F.count(F.lit(1)).alias("parts"), F.min("max_seen_ms").alias("horizon")).first()
+        if reached["parts"] >= topic_partitions and reached["horizon"] is not None:
+            closed = F.col("window_end_ms") <= F.lit(int(reached["horizon"]))
+            write_batch(revised.where(closed), f"{state_root}/final", batch_id)
+            revised = revised.where(~closed)
+    write_state(revised, f"{state_root}/counts", batch_id, snapshot)
     # Every version holds all partitions, so each one is a snapshot.
     write_state(seen, f"{state_root}/max_seen", batch_id, snapshot=True)
 
@@ -99,8 +114,10 @@ def start(
 
 
 def read_counts(spark: SparkSession, state_root: str) -> DataFrame:
-    """The counts table as the stream leaves it: the latest version of every row."""
-    return read_state(spark, f"{state_root}/counts", COUNTS_SCHEMA, COUNT_KEYS).select(*COUNTS_SCHEMA.fieldNames())
+    """The counts table as the stream leaves it: retired final rows and the latest version of open rows."""
+    open_rows = read_state(spark, f"{state_root}/counts", COUNTS_SCHEMA, COUNT_KEYS).select(*COUNTS_SCHEMA.fieldNames())
+    final_rows = read_batches(spark, f"{state_root}/final", COUNTS_SCHEMA).select(*COUNTS_SCHEMA.fieldNames())
+    return final_rows.unionByName(open_rows)
 
 
 def run(spark: SparkSession, source_path: str, state_root: str, **kw) -> DataFrame:

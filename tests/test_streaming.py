@@ -10,6 +10,7 @@ import pytest
 
 @pytest.mark.parametrize("snapshot_every", [1, 2, 20])
 def test_stream_equals_batch_across_restart_and_replay(spark, small, tmp_path, snapshot_every):
+    """Three offset ranges arrive as three micro-batches; with snapshots, closed windows are retired on the way."""
     events = spark.read.parquet(f"{small}/page_events.parquet")
     src = str(tmp_path / "topic")
     root = str(tmp_path / "state")
@@ -30,3 +31,18 @@ def test_stream_equals_batch_across_restart_and_replay(spark, small, tmp_path, s
     last_id = int(batches[-1].split("=")[1])
     rank_counts.process_batch(last.withColumn("f", F.lit(2)), last_id, root, snapshot_every=snapshot_every)
     assert rows(rank_counts.read_counts(spark, root).select(*R.COUNT_COLUMNS)) == expected
+
+
+def test_closed_windows_are_retired(spark, small, tmp_path):
+    events = spark.read.parquet(f"{small}/page_events.parquet")
+    src, root = str(tmp_path / "topic"), str(tmp_path / "state")
+    cut = events.approxQuantile("topic_offset", [0.5], 0.0)[0]
+    events.where(F.col("topic_offset") <= cut).coalesce(1).write.parquet(f"{src}/f=0")
+    events.where(F.col("topic_offset") > cut).coalesce(1).write.parquet(f"{src}/f=1")
+    rank_counts.run(spark, src, root, max_files_per_trigger=1, schema=events.schema, snapshot_every=1)
+    final = spark.read.parquet(f"{root}/final")
+    assert final.count() > 0
+    open_rows = rank_counts.read_state(spark, f"{root}/counts", rank_counts.COUNTS_SCHEMA, rank_counts.COUNT_KEYS)
+    assert final.join(open_rows, rank_counts.COUNT_KEYS, "inner").count() == 0
+    expected = rows(R.rank_counts(events).select(*R.COUNT_COLUMNS))
+    assert rows(rank_counts.read_counts(spark, root).select(*R.COUNT_COLUMNS)) == expected
