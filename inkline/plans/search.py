@@ -14,7 +14,7 @@ from inkline.functions.strings import tokens
 from inkline.operators import search as S
 from inkline.operators import text as X
 from inkline.plans.catalog import CATALOG_TABLE_SQL, current_catalog
-from inkline.session import work_path
+from inkline.session import materialize, work_path
 from inkline.sources.tables import search_requests
 
 
@@ -192,23 +192,28 @@ def search_highlight(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The search endpoint's answer for every request: page rows with total and highlights."""
+    """The search endpoint's answer for every request: page rows with total and highlights.
+
+    Hits are scored and ordered once; the total comes from the same window as
+    the ranks, and the (small) pages are materialized before highlighting.
+    """
     docs, requests, hits = _filtered(spark, tables_dir)
-    page_hits = S.page(S.sort_hits(hits, requests, docs), requests)
-    marks = S.highlights(page_hits, requests, docs)
-    title_marks = marks.where(F.col("field") == "title").select(
-        "query_id", "content_id", F.col("fragments").alias("title_highlight")
-    )
-    desc_marks = marks.where(F.col("field") == "description").select(
-        "query_id", "content_id", F.col("fragments").alias("description_highlight")
+    pages = materialize(S.page(S.sort_hits(hits, requests, docs, with_total=True), requests))
+    marks = S.highlights(pages, requests, docs)
+    by_field = marks.groupBy("query_id", "content_id").agg(
+        F.first(F.when(F.col("field") == "title", F.col("fragments")), ignorenulls=True).alias("title_highlight"),
+        F.first(F.when(F.col("field") == "description", F.col("fragments")), ignorenulls=True).alias(
+            "description_highlight"
+        ),
     )
-    return (
-        page_hits.join(S.totals(hits, requests), "query_id")
-        .join(title_marks, ["query_id", "content_id"], "left")
-        .join(desc_marks, ["query_id", "content_id"], "left")
-        .select(
-            "query_id", "rank", "content_id", "score", "total", "title_highlight", "description_highlight"
-        )
+    return pages.join(by_field, ["query_id", "content_id"], "left").select(
+        "query_id",
+        "rank",
+        "content_id",
+        "score",
+        F.col("total").cast("bigint").alias("total"),
+        "title_highlight",
+        "description_highlight",
     )
 
 
