@@ -78,7 +78,7 @@ def catalog_change_records(spark: SparkSession, tables_dir: str, out_path: str |
     return spark.read.parquet(out_path).select("topic_part", "topic_offset", "record_key", "value")
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the catalog jobs.
+# Expected-result SQL (DuckDB, tables as views under their names) for the catalog jobs.
 
 CATALOG_TABLE_SQL = r"""
 SELECT content_id, title, coalesce(description, '') AS description, coalesce(tags, []::VARCHAR[]) AS tags,

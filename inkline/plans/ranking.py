@@ -139,7 +139,7 @@ def rank_counts_stream(spark: SparkSession, tables_dir: str, state_root: str | N
     return counts.select(*R.COUNT_COLUMNS)
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the
 # ranking jobs return with their default arguments; the tests compare the jobs with it.
 
 _KEYED_RECORDS_SQL = """

@@ -225,7 +225,7 @@ def search_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.by_tag(search_requests(spark, tables_dir), current_catalog(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the index and lookup jobs.
+# Expected-result SQL (DuckDB, tables as views under their names) for the index and lookup jobs.
 
 _DOCS_SQL = f"docs AS ({CATALOG_TABLE_SQL})"
 _FIELD_TOKENS_SQL = r"""

@@ -83,7 +83,7 @@ def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.alert_episodes(M.alert_states(samples, grid), grid)
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the request-log jobs.
+# Expected-result SQL (DuckDB, tables as views under their names) for the request-log jobs.
 
 _ROUTE_SQL = " ".join(
     ["CASE"]
