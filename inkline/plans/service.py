@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from inkline.operators import metrics as M
 from inkline.operators import requests as Q
 from inkline.session import work_path
-from inkline.sources.gateway_log import access_records, non_access_lines
+from inkline.sources.gateway_log import ACCESS_COLUMNS, parse_lines
 from inkline.sources.tables import gateway_lines, metric_samples, request_log
 
 
 def gateway_log_parse(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Parse raw gateway lines; write access records and quarantine every other line."""
     out_path = out_path or work_path(spark, "gateway-access")
-    lines = gateway_lines(spark, tables_dir)
-    access_records(lines).write.mode("overwrite").parquet(f"{out_path}/access")
-    non_access_lines(lines).write.mode("overwrite").parquet(f"{out_path}/quarantine")
-    return spark.read.parquet(f"{out_path}/access")
+    # One pass over the lines writes both tables: access records under
+    # is_access=true, every other line (kept whole) under is_access=false.
+    parse_lines(gateway_lines(spark, tables_dir)).write.mode("overwrite").partitionBy("is_access").parquet(out_path)
+    return spark.read.parquet(f"{out_path}/is_access=true").select(*ACCESS_COLUMNS)
 
 
 def client_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
