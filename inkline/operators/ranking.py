@@ -73,6 +73,7 @@ def with_max_seen(
     records: DataFrame,
     chunk_offsets: int = DEFAULT_CHUNK_OFFSETS,
     prior_max: DataFrame | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add ``max_seen_ms``: the greatest ``t`` of earlier records of the same topic partition.
 
@@ -82,9 +83,15 @@ def with_max_seen(
     parallel, a prefix max over the (small) chunk table gives each chunk the max
     of all chunks before it, and the running max inside a chunk covers the rest.
     ``prior_max`` (topic_part, max_seen_ms) carries state from earlier input,
-    as the streaming job does between micro-batches.
+    as the streaming job does between micro-batches. With ``keep``, only rows
+    matching it are returned, and the running max inside chunks is computed
+    only for chunks holding such rows (every chunk still feeds the prefix max).
     """
     chunked = records.withColumn("chunk", floor_div(F.col("topic_offset"), chunk_offsets))
+    rows = chunked
+    if keep is not None:
+        needed = chunked.where(keep).select("topic_part", "chunk").distinct()
+        rows = chunked.join(needed, ["topic_part", "chunk"], "left_semi")
     chunk_max = chunked.groupBy("topic_part", "chunk").agg(F.max("t").alias("chunk_max"))
     if prior_max is not None:
         chunk_max = chunk_max.unionByName(
@@ -103,9 +110,11 @@ def with_max_seen(
         .orderBy("topic_offset")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    with_inner = rows.withColumn("inner_max", F.max("t").over(inside))
+    if keep is not None:
+        with_inner = with_inner.where(keep)
     return (
-        chunked.withColumn("inner_max", F.max("t").over(inside))
-        .join(chunk_prefix, ["topic_part", "chunk"], "left")
+        with_inner.join(chunk_prefix, ["topic_part", "chunk"], "left")
         .withColumn("max_seen_ms", F.greatest("inner_max", "prefix_max"))
         .drop("chunk", "inner_max", "prefix_max")
     )
@@ -169,6 +178,28 @@ def rank_counts(
     return aggregate_counts(sized)
 
 
+def recent_counts(page_events: DataFrame, size_sec: int, aggregate: int, **kw) -> DataFrame:
+    """Counts of the windows a read of ``aggregate`` windows of one size uses, without the rest of history.
+
+    The latest window of a size is the window of the greatest record time: that
+    record is never late, and no counted record ends later. Only records of
+    the read's windows are counted; the lateness of each still reflects every
+    earlier record of its topic partition.
+    """
+    records = keyed_records(page_events)
+    size_ms = int(size_sec) * 1000
+    top = records.agg(F.max("t")).first()[0]
+    if top is None:
+        return aggregate_counts(by_size(records.where(F.lit(False)), [size_sec]).withColumn("late", F.lit(False)))
+    latest = top - top % size_ms + size_ms
+    keep = window_end(F.col("t"), size_ms) > F.lit(latest - aggregate * size_ms)
+    seen = with_max_seen(records, keep=keep, **kw)
+    marked = by_size(seen, [size_sec]).withColumn(
+        "late", F.coalesce(F.col("window_end_ms") <= F.col("max_seen_ms"), F.lit(False))
+    )
+    return aggregate_counts(marked.where(~F.col("late")))
+
+
 def window_counts_by_event_time(valid_events: DataFrame, size_sec: int = 60) -> DataFrame:
     """Counts of valid events per content id by the event's own time; nothing is dropped."""
     size_ms = int(size_sec) * 1000

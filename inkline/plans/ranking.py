@@ -33,6 +33,16 @@ def stored_counts(spark: SparkSession, tables_dir: str, sizes: Sequence[int] = R
     return materialize(counts_table(spark, tables_dir, sizes))
 
 
+def read_counts(spark: SparkSession, tables_dir: str, size_sec: int, aggregate: int) -> DataFrame:
+    """Counts of the windows one ranking read uses, computed once for the read.
+
+    Only the read's windows are counted (their records' lateness still sees the
+    whole topic), and the small result is materialized so the read's branches
+    do not recompute it.
+    """
+    return materialize(R.recent_counts(page_events(spark, tables_dir), size_sec, aggregate))
+
+
 def window_count(spark: SparkSession, tables_dir: str, size_sec: int = 60) -> DataFrame:
     """Valid events per content id in tumbling windows of one size, by event time."""
     valid = valid_topic_events(page_events(spark, tables_dir))
@@ -78,7 +88,7 @@ def rank_expiry(spark: SparkSession, tables_dir: str, as_of_ms: int | None = Non
 def recent_windows(spark: SparkSession, tables_dir: str, size_sec: int = 60, aggregate: int = 1) -> DataFrame:
     R.check_size(size_sec)
     R.check_read_args(1, aggregate)
-    return R.recent_windows(stored_counts(spark, tables_dir, [size_sec]), size_sec, aggregate)
+    return R.recent_windows(read_counts(spark, tables_dir, size_sec, aggregate), size_sec, aggregate)
 
 
 def window_top_k(spark: SparkSession, tables_dir: str, n: int = 10, read_factor: int = R.READ_FACTOR) -> DataFrame:
@@ -91,7 +101,7 @@ def top_content(
     """Top N content ids over the latest windows of one size, as the ranking read answers."""
     size = R.parse_window(window)
     R.check_read_args(n, aggregate)
-    return R.top_content(stored_counts(spark, tables_dir, [size]), size, n, aggregate, R.READ_FACTOR)
+    return R.top_content(read_counts(spark, tables_dir, size, aggregate), size, n, aggregate, R.READ_FACTOR)
 
 
 def top_ids(spark: SparkSession, tables_dir: str, window: str = "60s", n: int = 10, aggregate: int = 1) -> DataFrame:
@@ -102,7 +112,7 @@ def trailing_sum(
     spark: SparkSession, tables_dir: str, size_sec: int = 60, n: int = 10, aggregate: int = 1
 ) -> DataFrame:
     R.check_size(size_sec)
-    return R.trailing_sum(stored_counts(spark, tables_dir, [size_sec]), size_sec, n, aggregate, R.READ_FACTOR)
+    return R.trailing_sum(read_counts(spark, tables_dir, size_sec, aggregate), size_sec, n, aggregate, R.READ_FACTOR)
 
 
 def exact_top_content(
@@ -110,12 +120,12 @@ def exact_top_content(
 ) -> DataFrame:
     """Top N with exact sums over the windows read (no per-window cut)."""
     R.check_size(size_sec)
-    return R.top_content(stored_counts(spark, tables_dir, [size_sec]), size_sec, n, aggregate, None)
+    return R.top_content(read_counts(spark, tables_dir, size_sec, aggregate), size_sec, n, aggregate, None)
 
 
 def aggregation_range(spark: SparkSession, tables_dir: str, size_sec: int = 60, aggregate: int = 1) -> DataFrame:
     R.check_size(size_sec)
-    return R.aggregation_range(counts_table(spark, tables_dir, [size_sec]), size_sec, aggregate)
+    return R.aggregation_range(read_counts(spark, tables_dir, size_sec, 1), size_sec, aggregate)
 
 
 def top_content_history(

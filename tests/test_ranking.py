@@ -122,3 +122,17 @@ def test_history_latest_anchor_equals_top_content(spark, small):
 
 def test_top_ids_follow_top_content(spark, small):
     assert rows(jobs.top_ids(spark, small, "10s", 5, 2)) == rows(jobs.top_content(spark, small, "10s", 5, 2), "rank", "content_id")
+
+
+def test_recent_counts_equal_full_counts_of_the_read_windows(spark, small):
+    events = spark.read.parquet(f"{small}/page_events.parquet")
+    full = R.rank_counts(events)
+    for size, aggregate in [(10, 1), (60, 3), (300, 5)]:
+        latest = full.where(F.col("window_sec") == size).agg(F.max("window_end_ms")).first()[0]
+        expected = rows(
+            full.where((F.col("window_sec") == size) & (F.col("window_end_ms") > latest - aggregate * size * 1000)),
+            *R.COUNT_COLUMNS,
+        )
+        for chunk in (1 << 20, 11):
+            got = rows(R.recent_counts(events, size, aggregate, chunk_offsets=chunk), *R.COUNT_COLUMNS)
+            assert got == expected
