@@ -293,3 +293,25 @@ m AS (SELECT r.query_id, r.size, t.title FROM r JOIN t ON starts_with(t.norm, r.
 SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY title)::INTEGER AS rank, title
 FROM m QUALIFY rank <= size
 """
+
+SYNONYM_EXPAND_SQL = r"""
+WITH groups AS (
+  SELECT g.id AS group_id, unnest(g.members) AS member, g.members
+  FROM (VALUES (1, ['웹툰', '만화']), (2, ['작가', '作者']), (3, ['로맨스', '연애', '사랑']),
+               (4, ['액션', '무협']), (5, ['학원', '스쿨', '학교'])) g(id, members)
+),
+toks AS (
+  SELECT query_id, list_transform(regexp_extract_all(q, '[\p{L}\p{Nd}]+'), lambda x: lower(x)) AS tokens
+  FROM search_requests WHERE endpoint = 'search' AND q IS NOT NULL
+),
+t AS (SELECT query_id, (i - 1)::INTEGER AS position, tokens[i] AS token FROM toks, range(1, len(tokens) + 1) r(i))
+SELECT t.query_id, t.position, t.token, coalesce(m.term, t.token) AS term, g.group_id::INTEGER AS group_id
+FROM t LEFT JOIN groups g ON g.member = t.token
+LEFT JOIN LATERAL (SELECT unnest(g.members) AS term) m ON true
+"""
+
+EDGE_NGRAMS_SQL = f"""
+WITH a AS ({ANALYZE_TEXT_SQL}),
+g AS (SELECT content_id, field, position, token, unnest(range(2, least(length(token), 20) + 1)) AS n FROM a WHERE length(token) >= 2)
+SELECT content_id, field, position, n::INTEGER AS gram_len, substring(token, 1, n) AS gram FROM g
+"""

@@ -179,3 +179,22 @@ def search_request_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search requests per second by instance over 1 minute, as the search dashboard charts them."""
     samples = metric_samples(spark, tables_dir)
     return M.counter_rate(samples, M.REQUESTS_COUNT, {"uri": ("=~", "/search.*")}, 60, ("instance",), M.grid_of(samples))
+
+OVER_QUOTA_CLIENTS_SQL = f"""
+WITH r AS (SELECT DISTINCT request_id, ts, path, remote_addr, headers FROM request_log),
+c AS (
+  SELECT {_ROUTE_SQL} AS route,
+         CASE WHEN {_HEADER_SQL.format(name="x-forwarded-for")} IS NOT NULL
+                   AND NOT regexp_full_match({_HEADER_SQL.format(name="x-forwarded-for")}, '\\s*')
+              THEN {_TRIM_SQL.format(v=_HEADER_SQL.format(name="x-forwarded-for"))}
+              ELSE coalesce(remote_addr, 'unknown') END AS client,
+         date_trunc('second', ts) AS second
+  FROM r
+),
+q AS (SELECT * FROM (VALUES ('ingest', 200, 400), ('rank', 300, 600), ('catalog', 100, 200),
+                            ('search', 200, 400), ('generator', 10, 20)) q(route, rate, burst))
+SELECT c.route, c.client, c.second, count(*) AS requests, count(*) > q.burst AS over_burst
+FROM c JOIN q USING (route)
+GROUP BY c.route, c.client, c.second, q.rate, q.burst
+HAVING count(*) > q.rate
+"""
