@@ -127,7 +127,7 @@ def _feed_fingerprint(changes: DataFrame) -> str:
     return f"{row['n']}-{row['h'] or 0}".replace("-", "m")
 
 
-def searchable_index(spark: SparkSession, tables_dir: str):
+def searchable_index(spark: SparkSession, tables_dir: str, tokenizer=tokens, analyzer_name: str = "standard"):
     """Documents, postings and field statistics of the current catalog, built once per feed content.
 
     Search reads a built index, as the service does. The index is written to
@@ -138,12 +138,13 @@ def searchable_index(spark: SparkSession, tables_dir: str):
     from inkline.session import checkpoint_root
     from inkline.sources.tables import catalog_changes
 
-    path = f"{checkpoint_root(spark)}/search-index-{_feed_fingerprint(catalog_changes(spark, tables_dir))}"
+    fingerprint = _feed_fingerprint(catalog_changes(spark, tables_dir))
+    path = f"{checkpoint_root(spark)}/search-index-{analyzer_name}-{fingerprint}"
     try:
         spark.read.parquet(f"{path}/ready").first()
     except AnalysisException:
         current_catalog(spark, tables_dir).write.mode("overwrite").parquet(f"{path}/docs")
-        write_index(spark.read.parquet(f"{path}/docs"), path, mode="overwrite")
+        write_index(spark.read.parquet(f"{path}/docs"), path, tokenizer, mode="overwrite")
         spark.createDataFrame([(1,)], "ready int").write.mode("overwrite").parquet(f"{path}/ready")
     docs = spark.read.parquet(f"{path}/docs")
     return docs, read_postings(spark, path), spark.read.parquet(f"{path}/field_stats")
@@ -154,6 +155,20 @@ def _searchable(spark: SparkSession, tables_dir: str):
     return docs, search_requests(spark, tables_dir), postings, stats
 
 
+def korean_analyzed_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search hits with Korean particles removed from document and query tokens.
+
+    The same best-field BM25 search as ``search_match``, over an index built
+    with the particle-stripping analyzer, so "웹툰은" and "웹툰을" match "웹툰".
+    It approximates a morphological analyzer; it does not split compounds.
+    """
+    from inkline.functions.korean import korean_tokens
+
+    docs, postings, stats = searchable_index(spark, tables_dir, korean_tokens, "korean")
+    requests = search_requests(spark, tables_dir)
+    return S.rank_by_score(S.score(requests, postings, stats, tokenizer=korean_tokens))
+
+
 def search_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, requests, post, stats = _searchable(spark, tables_dir)
     return S.rank_by_score(S.score(requests, post, stats))

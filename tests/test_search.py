@@ -135,3 +135,21 @@ def test_tokens_ignore_case_and_punctuation(spark):
     assert by_doc["w-1"] == by_doc["w-2"] == ["ünïcode", "text", "웹툰은", "42"]
     grams = rows(X.edge_ngrams(d).where("content_id = 'w-1' and position = 1"), "gram")
     assert grams == [("te",), ("tex",), ("text",)]
+
+
+def test_korean_particles_are_removed(spark):
+    from inkline.functions.korean import korean_tokens
+
+    df = spark.createDataFrame([("웹툰은 작가 그녀는 학교에서 사랑이 Hello",)], "t string")
+    assert df.select(korean_tokens("t").alias("k")).first().k == ["웹툰", "작가", "그녀", "학교", "사랑", "hello"]
+
+
+def test_korean_search_matches_inflected_forms(spark):
+    d = docs(spark, [("w-1", "웹툰은 재미있다", "", []), ("w-2", "다른 작품", "", [])])
+    reqs = requests(spark, [(1, "search", "웹툰을")])
+    from inkline.functions.korean import korean_tokens
+
+    hits = S.score(reqs, X.postings(d, korean_tokens), X.field_stats(d, korean_tokens), tokenizer=korean_tokens)
+    assert rows(hits, "content_id") == [("w-1",)]
+    plain = S.score(reqs, X.postings(d), X.field_stats(d))
+    assert plain.count() == 0
