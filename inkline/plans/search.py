@@ -119,10 +119,10 @@ def search_index_sync(spark: SparkSession, tables_dir: str, root: str | None = N
 
 
 def _feed_fingerprint(changes: DataFrame) -> str:
-    """Content fingerprint of the change feed: row count and a hash sum of record positions."""
+    """Content fingerprint of the change feed: row count and a hash sum over every column of every row."""
     row = changes.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("content_id", "topic_part", "topic_offset", "record_ts").cast("decimal(38,0)")).alias("h"),
+        F.sum(F.xxhash64(*[F.col(c) for c in changes.columns]).cast("decimal(38,0)")).alias("h"),
     ).first()
     return f"{row['n']}-{row['h'] or 0}".replace("-", "m")
 
