@@ -6,6 +6,8 @@ plan; the index (postings and field statistics) is derived from them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,13 +141,16 @@ def searchable_index(spark: SparkSession, tables_dir: str, tokenizer=tokens, ana
     from inkline.sources.tables import catalog_changes
 
     fingerprint = _feed_fingerprint(catalog_changes(spark, tables_dir))
-    path = f"{checkpoint_root(spark)}/search-index-{analyzer_name}-{fingerprint}"
+    root = f"{checkpoint_root(spark)}/search-index-{analyzer_name}-{fingerprint}"
     try:
-        spark.read.parquet(f"{path}/ready").first()
+        path = spark.read.parquet(f"{root}/current").first()["path"]
     except AnalysisException:
-        current_catalog(spark, tables_dir).write.mode("overwrite").parquet(f"{path}/docs")
-        write_index(spark.read.parquet(f"{path}/docs"), path, tokenizer, mode="overwrite")
-        spark.createDataFrame([(1,)], "ready int").write.mode("overwrite").parquet(f"{path}/ready")
+        # Each build writes its own folder and only then names it in the marker,
+        # so a reader never sees a half-written index, even with builds racing.
+        path = f"{root}/build-{uuid.uuid4().hex[:12]}"
+        current_catalog(spark, tables_dir).write.parquet(f"{path}/docs")
+        write_index(spark.read.parquet(f"{path}/docs"), path, tokenizer, mode="errorifexists")
+        spark.createDataFrame([(path,)], "path string").write.mode("overwrite").parquet(f"{root}/current")
     docs = spark.read.parquet(f"{path}/docs")
     return docs, read_postings(spark, path), spark.read.parquet(f"{path}/field_stats")
 
