@@ -137,3 +137,20 @@ def test_stage_outcomes_add_up(spark, small):
     n_events = spark.read.parquet(f"{small}/page_events.parquet").count()
     assert got["event_record"] == n_events == got["rank_record"]
     assert got["ingest_request"] == spark.read.parquet(f"{small}/ingest_bodies.parquet").count()
+
+
+def test_event_ingest_writes_every_output(spark, small, tmp_path):
+    from inkline.plans.ingest import event_ingest
+
+    out = str(tmp_path / "ingest")
+    events = event_ingest(spark, small, out)
+    published = events.count()
+    topic = spark.read.parquet(f"{out}/topic")
+    assert topic.count() == published
+    # Every key lands in exactly one topic partition.
+    assert topic.groupBy("record_key").agg(F.countDistinct("topic_part").alias("parts")).where("parts > 1").count() == 0
+    outcomes = spark.read.parquet(f"{out}/outcomes").first()
+    bodies = spark.read.parquet(f"{small}/ingest_bodies.parquet").count()
+    assert outcomes.accepted + outcomes.rejected == bodies
+    quarantined = spark.read.parquet(f"{out}/quarantine").select("request_id", "received_at").distinct().count()
+    assert quarantined == outcomes.rejected
