@@ -335,3 +335,46 @@ WITH a AS ({ANALYZE_TEXT_SQL}),
 g AS (SELECT content_id, field, position, token, unnest(range(2, least(length(token), 20) + 1)) AS n FROM a WHERE length(token) >= 2)
 SELECT content_id, field, position, n::INTEGER AS gram_len, substring(token, 1, n) AS gram FROM g
 """
+
+SEARCH_TOTAL_SQL = rf"""
+WITH {_DOCS_SQL}, {_FIELD_TOKENS_SQL},
+groups AS (
+  SELECT g.id AS group_id, unnest(g.members) AS member, g.members
+  FROM (VALUES (1, ['웹툰', '만화']), (2, ['작가', '作者']), (3, ['로맨스', '연애', '사랑']),
+               (4, ['액션', '무협']), (5, ['학원', '스쿨', '학교'])) g(id, members)
+),
+req AS (SELECT query_id, q, tags FROM search_requests WHERE endpoint = 'search'),
+asked AS (SELECT * FROM req WHERE coalesce(regexp_matches(q, '[^\x00-\x20]'), false)),
+qt AS (
+  SELECT query_id, unnest(list_transform(regexp_extract_all(q, '[\p{{L}}\p{{Nd}}]+'), lambda x: lower(x))) AS token
+  FROM asked
+),
+qterms AS (
+  SELECT DISTINCT qt.query_id, coalesce(m.term, qt.token) AS term
+  FROM qt LEFT JOIN groups g ON g.member = qt.token
+  LEFT JOIN LATERAL (SELECT unnest(g.members) AS term) m ON true
+),
+doc_terms AS (SELECT DISTINCT content_id, unnest(tokens) AS term FROM ftoks),
+hits AS (
+  SELECT DISTINCT q.query_id, d.content_id FROM qterms q JOIN doc_terms d USING (term)
+  UNION
+  SELECT a.query_id, d.content_id FROM asked a JOIN docs d ON list_contains(d.tags, a.q)
+),
+wanted AS (
+  SELECT query_id,
+         CASE WHEN tags IS NULL OR tags = '' THEN NULL
+              WHEN regexp_replace(tags, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE list_transform(string_split(regexp_replace(tags, ',+$', ''), ','),
+                                  lambda p: regexp_replace(p, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'))
+         END AS w
+  FROM req
+),
+kept AS (
+  SELECT h.query_id, count(*) AS n
+  FROM hits h JOIN wanted USING (query_id) JOIN docs d USING (content_id)
+  WHERE w IS NULL OR len(list_filter(w, lambda t: NOT list_contains(d.tags, t))) = 0
+  GROUP BY h.query_id
+)
+SELECT r.query_id, CASE WHEN r.q IS NULL THEN NULL ELSE coalesce(k.n, 0) END::BIGINT AS total
+FROM req r LEFT JOIN kept k USING (query_id)
+"""
