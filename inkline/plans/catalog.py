@@ -93,3 +93,15 @@ CATALOG_LOOKUP_SQL = f"""
 SELECT * FROM ({CATALOG_TABLE_SQL}) c
 WHERE c.content_id IN (SELECT content_id FROM page_events)
 """
+
+CATALOG_SNAPSHOT_AS_OF_SQL = r"""
+WITH bounds AS (SELECT min(record_ts) AS lo, max(record_ts) AS hi FROM catalog_changes),
+as_of AS (SELECT lo + (hi - lo) / 2 AS t FROM bounds)
+SELECT content_id, title, coalesce(description, '') AS description, coalesce(tags, []::VARCHAR[]) AS tags,
+       make_timestamp(updated_at_ms * 1000) AS updated_at
+FROM catalog_changes, as_of
+WHERE record_ts <= as_of.t
+  AND coalesce(regexp_matches(content_id, '[^\x00-\x20]'), false)
+  AND coalesce(regexp_matches(title, '[^\x00-\x20]'), false)
+QUALIFY row_number() OVER (PARTITION BY content_id ORDER BY topic_offset DESC, record_ts DESC) = 1
+"""
