@@ -41,6 +41,17 @@ POSTINGS_SCHEMA = schema_of("field STRING, term STRING, content_id STRING, tf BI
 
 def process_batch(
     batch: DataFrame, batch_id: int, root: str, with_index: bool = False, snapshot_every: int = SNAPSHOT_EVERY
+) -> None:
+    """Apply one micro-batch of changes; the batch is read from its source once."""
+    batch.persist()
+    try:
+        _process_batch(batch, batch_id, root, with_index, snapshot_every)
+    finally:
+        batch.unpersist()
+
+
+def _process_batch(
+    batch: DataFrame, batch_id: int, root: str, with_index: bool = False, snapshot_every: int = SNAPSHOT_EVERY
 ) -> None:
     spark = batch.sparkSession
     checked = validate_catalog_changes(batch)

@@ -49,6 +49,22 @@ def process_batch(
     sizes: Sequence[int] = R.DEFAULT_SIZES,
     snapshot_every: int = SNAPSHOT_EVERY,
     topic_partitions: int = TOPIC_PARTITIONS,
+) -> None:
+    """Fold one micro-batch into the counts table; the batch is read from its source once."""
+    batch.persist()
+    try:
+        _process_batch(batch, batch_id, state_root, sizes, snapshot_every, topic_partitions)
+    finally:
+        batch.unpersist()
+
+
+def _process_batch(
+    batch: DataFrame,
+    batch_id: int,
+    state_root: str,
+    sizes: Sequence[int] = R.DEFAULT_SIZES,
+    snapshot_every: int = SNAPSHOT_EVERY,
+    topic_partitions: int = TOPIC_PARTITIONS,
 ) -> None:
     """Fold one micro-batch of topic records into the counts table under ``state_root``.
 
