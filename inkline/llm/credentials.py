@@ -23,13 +23,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
 # Parts that are too common to be reported alone.
-_IDENTIFIER = re.compile(
-    r"""(?:(?:user(?:name)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[^\s"',;]{3,}|(?<![A-Z0-9])A[A-Z]{3}[A-Z0-9]{8,}(?![A-Za-z0-9]))"""
-)
+_NAMED = re.compile(r"""(?:username|user|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[^\s"',;]{3,}""")
+_KEY_ID = re.compile(r"A[A-Z]{3}[A-Z0-9]{8,}")
 _SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
-_ENDPOINT = re.compile(
-    r"""(?:https?|ftp|s3|postgres|postgresql|mysql|mongodb|redis|amqp)://[^\s"'<>]+|(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]{1,5})?(?![0-9.])"""
-)
+_URL = re.compile(r"""(?:https?|ftp|s3|postgres|postgresql|mysql|mongodb|redis|amqp)://[^\s"'<>]+""")
+_ADDRESS = re.compile(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]{1,5})?(?![0-9.])")
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -62,8 +60,12 @@ def linked_parts(text: str, base: list[Span], reach: int = REACH) -> list[Span]:
 
     A secret counts next to an identifier or an endpoint, and these count next to a secret.
     """
-    identifiers = [("identifier", *m.span()) for m in _IDENTIFIER.finditer(text)]
-    endpoints = [("endpoint", *m.span()) for m in _ENDPOINT.finditer(text)]
+    identifiers = [("identifier", *m.span()) for m in _KEY_ID.finditer(text) if re.search(r"[0-9]", m[0])]
+    if "=" in text or ":" in text:
+        identifiers = without_overlaps([("identifier", *m.span()) for m in _NAMED.finditer(text)], []) + identifiers
+    endpoints = [("endpoint", *m.span()) for m in _ADDRESS.finditer(text)]
+    if "://" in text:
+        endpoints += [("endpoint", *m.span()) for m in _URL.finditer(text)]
     names = identifiers + endpoints + [s for s in base if s[0] == "access"]
     if not names:
         return []

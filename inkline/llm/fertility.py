@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkline.llm.texts import hash_words, map_texts, mix
+from inkline.llm.texts import combine, hash_words, map_texts
 from inkline.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -89,8 +89,10 @@ class Vocabulary:
                 self.partial[rank] = True
 
     def tokens(self, text: str) -> np.ndarray:
-        parts = re.split(r"(\S{%d})" % PIECE_CHARS, text) if len(text) > PIECE_CHARS and re.search(r"\S{%d}" % PIECE_CHARS, text) else [text]
-        return np.array([t for part in parts for t in self.encoding.encode_ordinary(part)], np.int64)
+        parts = [text]
+        if max(map(len, text.split()), default=0) > PIECE_CHARS:
+            parts = re.split(r"(\S{%d})" % PIECE_CHARS, text)
+        return np.concatenate([np.array(self.encoding.encode_ordinary(part), np.int64) for part in parts])
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -98,10 +100,11 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     starts = len(words) - window + 1
     if starts < 2:
         return 0
-    hashed = mix(hash_words(words))
-    runs = hashed[:starts].copy()
-    for k in range(1, window):
-        runs = mix(runs * np.uint64(0x9E3779B97F4A7C15) + hashed[k : k + starts])
+    runs, size = hash_words(words), 1
+    while size < window:  # runs of twice the size, or of what is left, from two that are known
+        step = min(size, window - size)
+        runs = combine(runs[:-step], runs[step:])
+        size += step
     ordered = np.sort(runs)
     again = ordered[1:][ordered[1:] == ordered[:-1]]
     if not len(again):
