@@ -100,14 +100,23 @@ def client_ips(log: DataFrame) -> DataFrame:
     )
 
 
+def short_id(value: Column) -> Column:
+    """8 characters for 96 bits of a value's hash: each is one of the 4,096 ideographs from U+4E00 on.
+
+    With letters and digits, 8 characters hold 48 bits, and ids repeat among some ten million requests.
+    """
+    hashed = F.sha2(value, 256)
+    units = [F.hex(F.conv(F.substring(hashed, 3 * i + 1, 3), 16, 10).cast("int") + 0x4E00) for i in range(8)]
+    return F.decode(F.unhex(F.concat(*units)), "UTF-16BE")
+
+
 def enrich(log: DataFrame) -> DataFrame:
     """Route and correlation id: trace header, else request-id header, else a generated id."""
     trace = header(F.col("headers"), "X-Trace-Id")
     request = header(F.col("headers"), "X-Request-Id")
     has_trace = trace.isNotNull() & (F.length(trace) > 0)
     has_request = request.isNotNull() & (F.length(request) > 0)
-    # 8 characters of a 256-bit hash of the request id: 48 bits, distinct in practice.
-    generated = F.substring(F.base64(F.unhex(F.sha2(F.col("request_id"), 256))), 1, 8)
+    generated = short_id(F.col("request_id"))
     return distinct_requests(log).select(
         "request_id",
         "ts",

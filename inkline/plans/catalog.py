@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from inkline.operators import catalog as C
 from inkline.operators.ingest import topic_partition
 from inkline.operators.validate import validate_catalog_changes
-from inkline.session import work_path
+from inkline.session import append_run, work_path
 from inkline.sources.tables import catalog_changes, page_events
 
 
@@ -69,13 +69,13 @@ def catalog_lookup(spark: SparkSession, tables_dir: str, ids: DataFrame | list[s
 
 
 def catalog_change_records(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Change-feed records of accepted changes, appended one partition per content id."""
+    """Change-feed records of accepted changes, appended one partition per content id. Returns the records of this run."""
     out_path = out_path or work_path(spark, "catalog-feed")
     records = C.change_records(catalog_changes(spark, tables_dir)).withColumn(
         "feed_part", topic_partition(F.col("record_key"), FEED_PARTITIONS)
     )
-    records.sortWithinPartitions("feed_part").write.mode("append").partitionBy("feed_part").parquet(out_path)
-    return spark.read.parquet(out_path).select("topic_part", "topic_offset", "record_key", "value")
+    appended = append_run(records.sortWithinPartitions("feed_part"), out_path, "feed_part")
+    return appended.select("topic_part", "topic_offset", "record_key", "value")
 
 
 # Expected-result SQL (DuckDB, tables as views under their names) for the catalog jobs.

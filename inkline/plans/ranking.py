@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from inkline.operators import ranking as R
 from inkline.operators.validate import valid_topic_events
-from inkline.session import materialize, work_path
+from inkline.session import materialize, read_back, work_path
 from inkline.sources.tables import page_events
 
 
@@ -68,7 +68,7 @@ def rank_counts_batch(spark: SparkSession, tables_dir: str, out_path: str | None
     out_path = out_path or work_path(spark, "rank-counts")
     counts = counts_table(spark, tables_dir)
     counts.write.mode("overwrite").partitionBy("window_sec").parquet(out_path)
-    return spark.read.parquet(out_path).select(*R.COUNT_COLUMNS)
+    return read_back(counts, out_path).select(*R.COUNT_COLUMNS)
 
 
 def latest_window(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,9 +16,12 @@ from inkline.functions.strings import tokens
 from inkline.operators import search as S
 from inkline.operators import text as X
 from inkline.plans.catalog import CATALOG_TABLE_SQL, current_catalog
-from inkline.session import materialize, work_path
+from inkline.session import is_missing, materialize, work_path
 from inkline.sources.tables import search_requests
 
+POSTINGS_SCHEMA = "field string, term string, content_id string, tf bigint, dl bigint"
+PUBLISHED_SCHEMA = "version int, path string"
+
 
 def analyze_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.analyze(current_catalog(spark, tables_dir))
@@ -41,35 +44,49 @@ def synonym_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.expand_synonyms(qt).select("query_id", "position", "token", "term", "group_id")
 
 
-def write_index(docs: DataFrame, path: str, tokenizer=tokens, mode: str = "ignore") -> None:
-    """Write postings (sorted by field and term) and field statistics under ``path``.
-
-    With mode "ignore" an existing index is left as it is.
-    """
+def write_index(docs: DataFrame, path: str, tokenizer=tokens) -> None:
+    """Write postings (sorted by field and term) and field statistics under the new folder ``path``."""
     (
         X.postings(docs, tokenizer)
         .sortWithinPartitions("field", "term", "content_id")
-        .write.mode(mode)
-        .partitionBy("field")
+        .write.partitionBy("field")
         .parquet(f"{path}/postings")
     )
-    written = spark_of(docs).read.parquet(f"{path}/postings")
-    X.stats_from_postings(written.select(*X.POSTING_COLUMNS)).write.mode(mode).parquet(f"{path}/field_stats")
+    X.stats_from_postings(read_postings(docs.sparkSession, path)).write.parquet(f"{path}/field_stats")
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+def read_postings(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(POSTINGS_SCHEMA).parquet(f"{path}/postings").select(*X.POSTING_COLUMNS)
 
 
-def read_postings(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/postings").select(*X.POSTING_COLUMNS)
+def publish(spark: SparkSession, root: str, version: int, path: str) -> None:
+    """Name a complete index as version ``version`` of ``root``. Earlier entries stay, so readers always find one."""
+    spark.createDataFrame([(version, path)], PUBLISHED_SCHEMA).write.mode("append").parquet(f"{root}/current")
+
+
+def published(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """The newest version of ``root`` and its path; 0 and None if none was ever completed."""
+    try:
+        row = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{root}/current").orderBy(F.desc("version"), "path").first()
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        row = None
+    return (row["version"], row["path"]) if row else (0, None)
 
 
 def index_build(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> DataFrame:
-    """Build the index from the current catalog, only if none exists at ``index_path``."""
+    """Build the index from the current catalog, only if ``index_path`` has no complete one.
+
+    What an interrupted build left is not read: each build has a folder of its own, named once it is complete.
+    """
     index_path = index_path or work_path(spark, "search-index")
-    write_index(current_catalog(spark, tables_dir), index_path, mode="ignore")
-    return read_postings(spark, index_path)
+    _, path = published(spark, index_path)
+    if path is None:
+        path = f"{index_path}/build-{uuid.uuid4().hex[:12]}"
+        write_index(current_catalog(spark, tables_dir), path)
+        publish(spark, index_path, 1, path)
+    return read_postings(spark, path)
 
 
 def reindex(
@@ -81,33 +98,22 @@ def reindex(
 ) -> DataFrame:
     """Rebuild all documents under ``tokenizer`` into a new version, then switch readers.
 
-    Versions live in ``{index_root}/v{N}``; the old version stays readable
-    until the new one is fully written, then the ``current`` pointer table and
-    the ``view_name`` view move to the new version.
+    Readers take the greatest version that the ``current`` table of ``index_root``
+    names. The new one is added there when it is fully written, and then the
+    ``view_name`` view moves to it.
     """
     index_root = index_root or work_path(spark, "search-index")
-    version = next_version(spark, index_root)
-    path = f"{index_root}/v{version}"
-    write_index(current_catalog(spark, tables_dir), path, tokenizer, mode="errorifexists")
-    spark.createDataFrame([(version, path)], "version int, path string").write.mode("overwrite").parquet(
-        f"{index_root}/current"
-    )
+    version = published(spark, index_root)[0] + 1
+    path = f"{index_root}/v{version}-{uuid.uuid4().hex[:12]}"
+    write_index(current_catalog(spark, tables_dir), path, tokenizer)
+    publish(spark, index_root, version, path)
     read_postings(spark, path).createOrReplaceTempView(view_name)
     return spark.table(view_name)
 
 
-def next_version(spark: SparkSession, index_root: str) -> int:
-    try:
-        row = spark.read.parquet(f"{index_root}/current").agg(F.max("version")).first()
-        return int(row[0]) + 1 if row and row[0] is not None else 1
-    except AnalysisException:
-        return 1
-
-
 def current_index(spark: SparkSession, index_root: str) -> DataFrame:
-    """Postings of the version the pointer names."""
-    path = spark.read.parquet(f"{index_root}/current").first()["path"]
-    return read_postings(spark, path)
+    """Postings of the newest complete version."""
+    return read_postings(spark, published(spark, index_root)[1])
 
 
 def search_index_sync(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -142,15 +148,14 @@ def searchable_index(spark: SparkSession, tables_dir: str, tokenizer=tokens, ana
 
     fingerprint = _feed_fingerprint(catalog_changes(spark, tables_dir))
     root = f"{checkpoint_root(spark)}/search-index-{analyzer_name}-{fingerprint}"
-    try:
-        path = spark.read.parquet(f"{root}/current").first()["path"]
-    except AnalysisException:
+    _, path = published(spark, root)
+    if path is None:
         # Each build writes its own folder and only then names it in the marker,
         # so a reader never sees a half-written index, even with builds racing.
         path = f"{root}/build-{uuid.uuid4().hex[:12]}"
         current_catalog(spark, tables_dir).write.parquet(f"{path}/docs")
-        write_index(spark.read.parquet(f"{path}/docs"), path, tokenizer, mode="errorifexists")
-        spark.createDataFrame([(path,)], "path string").write.mode("overwrite").parquet(f"{root}/current")
+        write_index(spark.read.parquet(f"{path}/docs"), path, tokenizer)
+        publish(spark, root, 1, path)
     docs = spark.read.parquet(f"{path}/docs")
     return docs, read_postings(spark, path), spark.read.parquet(f"{path}/field_stats")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inkline.operators import metrics as M
 from inkline.operators import requests as Q
-from inkline.session import work_path
+from inkline.session import read_back, work_path
 from inkline.sources.gateway_log import ACCESS_COLUMNS, parse_lines
 from inkline.sources.tables import gateway_lines, metric_samples, request_log
 
@@ -16,8 +16,9 @@ def gateway_log_parse(spark: SparkSession, tables_dir: str, out_path: str | None
     out_path = out_path or work_path(spark, "gateway-access")
     # One pass over the lines writes both tables: access records under
     # is_access=true, every other line (kept whole) under is_access=false.
-    parse_lines(gateway_lines(spark, tables_dir)).write.mode("overwrite").partitionBy("is_access").parquet(out_path)
-    return spark.read.parquet(f"{out_path}/is_access=true").select(*ACCESS_COLUMNS)
+    parsed = parse_lines(gateway_lines(spark, tables_dir))
+    parsed.write.mode("overwrite").partitionBy("is_access").parquet(out_path)
+    return read_back(parsed, out_path).where("is_access").select(*ACCESS_COLUMNS)
 
 
 def client_ip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC session time (all epoch arithmetic is UTC),
 # adaptive execution for runtime re-planning of joins, partition counts and skew.
@@ -50,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     root = configured or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="inkline-work-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
@@ -71,5 +75,25 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def append_run(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Append ``df`` to the table at ``path`` as a run of its own (column ``run``), and return that run's rows.
+
+    Earlier runs stay. The schema is passed on, so a run without rows reads back as no rows.
+    """
+    run = f"r{uuid.uuid4().hex[:12]}"
+    df.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run", *partition_by).parquet(path)
+    return read_back(df.withColumn("run", F.lit(run)), path).where(F.col("run") == run).drop("run")
+
+
+def read_back(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` that ``df`` was written to, with its columns even if it had no rows."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")

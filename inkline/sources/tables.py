@@ -25,6 +25,8 @@ def page_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw request bodies. Of a key that a JSON object repeats, the last value counts, as in the service."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, tables_dir, INGEST_BODIES)
 
 

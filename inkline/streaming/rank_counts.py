@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from inkline.operators import ranking as R
 from inkline.streaming.state import (
     file_stream,
+    latest_per_key,
     read_batches,
     read_state,
     schema_of,
@@ -38,8 +39,8 @@ MAX_SEEN_SCHEMA = schema_of("topic_part INT, max_seen_ms BIGINT")
 COUNT_KEYS = ["window_sec", "window_end_ms", "content_id"]
 # Micro-batches between full snapshots of the counts table.
 SNAPSHOT_EVERY = 20
-# Partitions of the event topic; windows close only once all of them have been seen.
-TOPIC_PARTITIONS = 24
+# What counting needs of a topic record.
+RECORD_COLUMNS = ["record_key", "record_ts", "topic_part", "topic_offset"]
 
 
 def process_batch(
@@ -48,12 +49,12 @@ def process_batch(
     state_root: str,
     sizes: Sequence[int] = R.DEFAULT_SIZES,
     snapshot_every: int = SNAPSHOT_EVERY,
-    topic_partitions: int = TOPIC_PARTITIONS,
 ) -> None:
     """Fold one micro-batch into the counts table; the batch is read from its source once."""
+    batch = batch.select(*RECORD_COLUMNS)
     batch.persist()
     try:
-        _process_batch(batch, batch_id, state_root, sizes, snapshot_every, topic_partitions)
+        _process_batch(batch, batch_id, state_root, sizes, snapshot_every)
     finally:
         batch.unpersist()
 
@@ -64,15 +65,15 @@ def _process_batch(
     state_root: str,
     sizes: Sequence[int] = R.DEFAULT_SIZES,
     snapshot_every: int = SNAPSHOT_EVERY,
-    topic_partitions: int = TOPIC_PARTITIONS,
 ) -> None:
     """Fold one micro-batch of topic records into the counts table under ``state_root``.
 
     Every ``snapshot_every`` batches the batch rewrites the open rows in full,
     so readers never go back further than the last snapshot, and retires
-    closed windows to an append-only table: once every topic partition has
-    seen a record time at or after a window's end, any later record of that
-    window is late, so its counts are final.
+    closed windows to an append-only table: those that every topic partition
+    seen so far has passed. A partition that appears later may still count
+    records of such a window. Its retired counts are then taken up again, and
+    the version of the latest batch holds.
     """
     spark = batch.sparkSession
     prior_max = read_state(spark, f"{state_root}/max_seen", MAX_SEEN_SCHEMA, ["topic_part"], before=batch_id).select(
@@ -81,11 +82,12 @@ def _process_batch(
     records = R.keyed_records(batch)
     marked = R.mark_late(records, sizes, prior_max=prior_max)
     delta = R.aggregate_counts(marked.where(~F.col("late")))
-    stored = read_state(spark, f"{state_root}/counts", COUNTS_SCHEMA, COUNT_KEYS, before=batch_id).select(
-        *COUNTS_SCHEMA.fieldNames()
-    )
+    stored = read_state(spark, f"{state_root}/counts", COUNTS_SCHEMA, COUNT_KEYS, before=batch_id)
+    final = read_batches(spark, f"{state_root}/final", COUNTS_SCHEMA, before=batch_id)
+    touched = delta.select(*COUNT_KEYS)
+    versions = _latest(stored, final.join(touched, COUNT_KEYS, "left_semi"))
     snapshot = batch_id > 0 and batch_id % snapshot_every == 0
-    carried = stored if snapshot else stored.join(delta.select(*COUNT_KEYS), COUNT_KEYS, "left_semi")
+    carried = versions if snapshot else versions.join(touched, COUNT_KEYS, "left_semi")
     revised = (
         delta.unionByName(carried)
         .groupBy(*COUNT_KEYS)
@@ -99,10 +101,10 @@ def _process_batch(
         .agg(F.max("max_seen_ms").alias("max_seen_ms"))
     )
     if snapshot:
-        # The time every partition has reached (a few rows), once all partitions have been seen.
-        reached = seen.agg(F.count(F.lit(1)).alias("parts"), F.min("max_seen_ms").alias("horizon")).first()
-        if reached["parts"] >= topic_partitions and reached["horizon"] is not None:
-            closed = F.col("window_end_ms") <= F.lit(int(reached["horizon"]))
+        # The time that every partition has reached (a few rows).
+        horizon = seen.agg(F.min("max_seen_ms")).first()[0]
+        if horizon is not None:
+            closed = F.col("window_end_ms") <= F.lit(int(horizon))
             write_batch(revised.where(closed), f"{state_root}/final", batch_id)
             revised = revised.where(~closed)
     write_state(revised, f"{state_root}/counts", batch_id, snapshot)
@@ -110,6 +112,11 @@ def _process_batch(
     write_state(seen, f"{state_root}/max_seen", batch_id, snapshot=True)
 
 
+def _latest(open_rows: DataFrame, final_rows: DataFrame) -> DataFrame:
+    """Open and retired rows as one table; of a window that has both, the version of the latest batch."""
+    return latest_per_key(open_rows.unionByName(final_rows), COUNT_KEYS).select(*COUNTS_SCHEMA.fieldNames())
+
+
 def start(
     spark: SparkSession,
     source_path: str,
@@ -131,9 +138,8 @@ def start(
 
 def read_counts(spark: SparkSession, state_root: str) -> DataFrame:
     """The counts table as the stream leaves it: retired final rows and the latest version of open rows."""
-    open_rows = read_state(spark, f"{state_root}/counts", COUNTS_SCHEMA, COUNT_KEYS).select(*COUNTS_SCHEMA.fieldNames())
-    final_rows = read_batches(spark, f"{state_root}/final", COUNTS_SCHEMA).select(*COUNTS_SCHEMA.fieldNames())
-    return final_rows.unionByName(open_rows)
+    open_rows = read_state(spark, f"{state_root}/counts", COUNTS_SCHEMA, COUNT_KEYS)
+    return _latest(open_rows, read_batches(spark, f"{state_root}/final", COUNTS_SCHEMA))
 
 
 def run(spark: SparkSession, source_path: str, state_root: str, **kw) -> DataFrame:

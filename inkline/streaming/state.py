@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
+from inkline.session import is_missing
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -30,7 +32,9 @@ def read_batches(spark: SparkSession, path: str, schema: StructType, before: int
     full = StructType(list(schema.fields)).add(BATCH_COLUMN, "long")
     try:
         df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], full)
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < before)
