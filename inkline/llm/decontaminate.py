@@ -77,7 +77,8 @@ def find_phrases(index: DataFrame, pairs: DataFrame, window: int = WINDOW) -> Da
     aligned = index.join(seeds, "term").select("doc", "item", (F.col("pos") - F.col("offset")).alias("shift")).distinct()
     wanted = aligned.join(pairs.select("item", "size", "term", F.col("pos").alias("offset")), "item")
     wanted = wanted.select("doc", "item", "size", "shift", "offset", "term", (F.col("shift") + F.col("offset")).alias("pos"))
-    matched = wanted.join(index, ["doc", "pos", "term"])
+    # Repeated documents have repeated postings.
+    matched = wanted.join(index, ["doc", "pos", "term"]).distinct()
     # Runs of consecutive matches have one difference of offset and rank.
     order = Window.partitionBy("doc", "item", "shift").orderBy("offset")
     runs = matched.withColumn("run", F.col("offset") - F.row_number().over(order))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,8 +176,6 @@ def redact(docs: DataFrame, model: chain_crf.ChainModel | None = None, text_col:
 
     @F.pandas_udf("string")
     def clean(texts):
-        import pandas as pd
-
         whole = texts.fillna("").tolist()
         added = tagged_spans(model, whole)
         out = []

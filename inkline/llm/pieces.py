@@ -6,6 +6,7 @@ import os
 import re
 from functools import lru_cache
 
+import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,12 +145,8 @@ def decode_texts(encoded: DataFrame, model: str, id_col: str = "doc_id", ids_col
     """The id of each row and the ``text`` of its pieces; null ids give null."""
 
     @F.pandas_udf("string")
-    def decode(batches):
-        import pandas as pd
-
-        pieces = load(model)
-        for batch in batches:
-            yield pd.Series([None if ids is None else pieces.decode(ids.tolist()) for ids in batch], dtype=object)
+    def decode(batch):
+        return pd.Series([None if ids is None else load(model).decode(ids.tolist()) for ids in batch], dtype=object)
 
     return encoded.select(id_col, decode(F.col(ids_col)).alias("text"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from inkline.llm.texts import chunks, combine, map_texts, mix
+from inkline.llm.texts import chunks, combine, mix
 from inkline.session import materialize
 from inkline.sources.tables import read_table
 

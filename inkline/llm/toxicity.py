@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,16 +44,16 @@ def count_stems(labelled: DataFrame, label_col: str = "label", text_col: str = "
     return cells.groupBy("cell").agg(F.sum("one").alias("toxic"), F.sum(1 - F.col("one")).alias("ordinary"))
 
 
-def likelihood_ratios(counts: DataFrame) -> np.ndarray:
+def likelihood_ratios(*counts: pd.DataFrame) -> np.ndarray:
     """Log of a stem's probability in toxic texts over that in ordinary ones, by cell.
 
     Each class keeps its counts less the discount. What that frees is shared out by the
     number of texts of either class that have the stem, so rare stems get nearly the same
     probability in both. Without any text of a class all ratios are 0.
     """
-    rows = counts.toPandas()
     seen = np.zeros((2, 1 << CELL_BITS))
-    seen[:, rows["cell"].to_numpy(np.int64)] = rows[["ordinary", "toxic"]].to_numpy(float).T
+    for rows in counts:
+        seen[:, rows["cell"].to_numpy(np.int64)] += rows[["ordinary", "toxic"]].to_numpy(float).T
     if not seen.sum(axis=1).all():
         return np.zeros(1 << CELL_BITS, np.float32)
     shared = seen.sum(axis=0) + 0.5
@@ -77,7 +78,7 @@ def mean_ratios(docs: DataFrame, ratios: np.ndarray, id_col: str = "doc_id", tex
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
     """Slope and intercept of the probability of label 1, by Newton steps with a weak pull to 0."""
-    scale = float(np.abs(x).max()) or 1.0
+    scale = float(np.abs(x).max(initial=0)) or 1.0
     design, weights = np.stack([x / scale, np.ones_like(x)], axis=1), np.zeros(2)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
@@ -90,12 +91,14 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, calibration: DataFrame,
     """The id of each row and the probability ``score`` that its text is toxic.
 
     ``labelled`` and ``calibration`` hold a ``text`` and a ``label`` (1: toxic). All texts of the
-    first are counted; the second, which must be other texts, turns ratios into probabilities.
+    first are counted; the second, which must be other texts, turns ratios into probabilities, and is then counted too.
     Null and empty texts get the score of a text without evidence. Repeated rows give repeated rows.
     """
-    ratios = likelihood_ratios(count_stems(labelled))
+    counts = count_stems(labelled).toPandas()
+    ratios = likelihood_ratios(counts)
     known = mean_ratios(calibration, ratios, "label").toPandas()
     slope, base = fit_logistic(known["ratio"].to_numpy(float), known["label"].to_numpy(float))
+    ratios = likelihood_ratios(counts, count_stems(calibration).toPandas())
     score = 1 / (1 + F.exp(-(F.lit(slope) * F.col("ratio") + F.lit(base))))
     return mean_ratios(docs, ratios, id_col, text_col).select(id_col, score.alias("score"), F.col("ratio"))
 
