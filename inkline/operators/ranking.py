@@ -215,6 +215,16 @@ def latest_windows(counts: DataFrame) -> DataFrame:
     return counts.groupBy("window_sec").agg(F.max("window_end_ms").alias("latest_end_ms"))
 
 
+def latest_window_ends(page_events: DataFrame, sizes: Sequence[int] = DEFAULT_SIZES) -> DataFrame:
+    """The "latest" pointer of each size from the topic itself, by one aggregate.
+
+    It is the window of the greatest record time: that record is never late, and no counted record ends later.
+    """
+    top = keyed_records(page_events).agg(F.max("t").alias("t")).where(F.col("t").isNotNull())
+    ends = [F.struct(F.lit(int(s)).alias("window_sec"), window_end(F.col("t"), int(s) * 1000).alias("latest_end_ms")) for s in sizes]
+    return top.select(F.inline(F.array(*ends)))
+
+
 def _with_latest(counts: DataFrame, size_sec: int) -> DataFrame:
     sized = counts.where(F.col("window_sec") == size_sec)
     # One row per configured size: a broadcast with a fixed size bound.

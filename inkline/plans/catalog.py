@@ -78,6 +78,11 @@ def catalog_change_records(spark: SparkSession, tables_dir: str, out_path: str |
     return appended.select("topic_part", "topic_offset", "record_key", "value")
 
 
+def catalog_change_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored records of the change feed, read back into typed changes for the search indexer."""
+    return C.decode_change_records(catalog_change_records(spark, tables_dir))
+
+
 # Expected-result SQL (DuckDB, tables as views under their names) for the catalog jobs.
 
 CATALOG_TABLE_SQL = r"""

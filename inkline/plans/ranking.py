@@ -72,9 +72,7 @@ def rank_counts_batch(spark: SparkSession, tables_dir: str, out_path: str | None
 
 
 def latest_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.latest_windows(counts_table(spark, tables_dir)).select(
-        F.col("window_sec").cast("int"), "latest_end_ms"
-    )
+    return R.latest_window_ends(page_events(spark, tables_dir))
 
 
 def rank_expiry(spark: SparkSession, tables_dir: str, as_of_ms: int | None = None, ttl_factor: int = R.TTL_FACTOR) -> DataFrame:

@@ -8,7 +8,7 @@ from inkline.operators import metrics as M
 from inkline.operators import requests as Q
 from inkline.session import read_back, work_path
 from inkline.sources.gateway_log import ACCESS_COLUMNS, parse_lines
-from inkline.sources.tables import gateway_lines, metric_samples, request_log
+from inkline.sources.tables import RANK_METRIC_SAMPLES, gateway_lines, metric_samples, read_table, request_log
 
 
 def gateway_log_parse(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -72,6 +72,12 @@ def latency_quantile(spark: SparkSession, tables_dir: str, q: float = 0.95) -> D
     return M.histogram_quantile(samples, q, "/search.*", M.grid_of(samples))
 
 
+def rank_latency_quantile(spark: SparkSession, tables_dir: str, q: float = 0.95) -> DataFrame:
+    """Latency quantile of ranking reads at every evaluation time, from the ranking service's histogram."""
+    samples = read_table(spark, tables_dir, RANK_METRIC_SAMPLES)
+    return M.histogram_quantile(samples, q, "/rank/top.*", M.grid_of(samples))
+
+
 def service_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples = metric_samples(spark, tables_dir)
     return M.alert_states(samples, M.grid_of(samples)).select("alert", "eval_ts", "value", "state")

@@ -13,6 +13,7 @@ SEARCH_REQUESTS = "search_requests"
 REQUEST_LOG = "request_log"
 GATEWAY_LINES = "gateway_lines"
 METRIC_SAMPLES = "metric_samples"
+RANK_METRIC_SAMPLES = "rank_metric_samples"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
