@@ -108,10 +108,13 @@ def fold(id_col: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds, F.lit(-1))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``fold`` of five, ``label`` and ``text`` of each document with a label."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, join: str = "merge") -> DataFrame:
+    """``fold`` of five, ``label`` and ``text`` of each document with a label.
+
+    Labels grow with the corpus, so they are merged by id at every size; ``join`` may be "broadcast" for a bounded number.
+    """
     known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
-    return docs.select("doc_id", "text").join(known, "doc_id").select(fold("doc_id", 5).alias("fold"), "label", "text")
+    return docs.select("doc_id", "text").join(known.hint(join), "doc_id").select(fold("doc_id", 5).alias("fold"), "label", "text")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,5 +126,5 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = labelled_texts(docs, labels.where(fold("doc_id", 5) > 1), "toxic")
     others = labels.where((fold("doc_id", 5) == 1) & F.col("toxic").isNotNull())
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.lit(max(1, others.count())) < F.lit(1_000_000 * CALIBRATION_TEXTS)
-    scored = score_toxicity(docs, known, labelled_texts(docs, others.where(share), "toxic"))
+    scored = score_toxicity(docs, known, labelled_texts(docs, others.where(share), "toxic", "broadcast"))
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "ratio")
