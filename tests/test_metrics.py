@@ -33,7 +33,7 @@ def test_quantile_interpolates_in_the_first_bucket_reaching_rank(spark):
 
 def test_counter_rate_sums_by_label(spark):
     items = []
-    for inst in ["a", "b"]:
+    for inst in ["a:8080", "b:8080"]:
         for code in ["200", "500"]:
             for i in range(25):
                 items.append(("http_server_requests_seconds_count", {"instance": inst, "status": code}, 5 * i, float(i * 5)))
@@ -42,8 +42,8 @@ def test_counter_rate_sums_by_label(spark):
     got = {(r.eval_ts, tuple(sorted(r.group_labels.items()))): r.rate for r in M.counter_rate(df, "http_server_requests_seconds_count", None, 60, ["instance"], grid).collect()}
     assert len(got) == 6
     assert all(abs(v - 2.0) < 1e-9 for v in got.values())
-    ratio = M.error_ratio(df.replace("a", "a:8080").replace("b", "b:8080"), grid).collect()
-    assert ratio == [] or all(abs(r.ratio - 0.5) < 1e-9 for r in ratio)
+    ratio = M.error_ratio(df, grid=grid).collect()
+    assert len(ratio) == 3 and all(abs(r.ratio - 0.5) < 1e-9 for r in ratio)
 
 
 def test_alert_runs_fire_after_their_hold(spark):
