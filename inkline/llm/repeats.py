@@ -8,6 +8,9 @@ are the dictionary, and their places in corpus order the parse.
 A phrase that stood earlier is a repeat as a whole, whatever follows. A phrase that is new may still begin or end like
 others with the same trigger, at the edges of a repeated passage. Only these phrases have their suffixes sorted, up to
 ``length`` bytes; equal suffixes are then neighbours, ordered by their place in the corpus, and all but the first are repeats.
+
+Each task settles what it can inside a chunk of texts before anything is shuffled, so that a passage or trigger that
+stands everywhere sends a row or two for each chunk, not one for each text.
 """
 
 from __future__ import annotations
@@ -15,17 +18,20 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from inkline.llm.texts import chunks, combine, mix
-from inkline.session import materialize
+from inkline.session import read_back, work_path
 from inkline.sources.tables import read_table
 
 LENGTH = 100
-GRAM = 24
+GRAM = 40
+
+# What is known of a phrase: nothing yet; that it stood earlier; or that others share its trigger.
+NEW, REPEATED, EDGE = 0, 1, 2
 
 
 def _doubling(values: np.ndarray, width: int, join) -> np.ndarray:
@@ -58,43 +64,72 @@ def phrases(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     return grams[trigger[start]], whole, start, count
 
 
-def _key(id_col: str, text_col: str) -> Column:
-    """What a row is known by: its id, and a hash of its text in case the id repeats."""
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
-
-
 def _corpus_order(docs: pa.StructArray) -> np.ndarray:
     """Rows in the order that Spark gives to ``doc``: by id, nulls first, then by hash."""
     table = pa.table({"id": docs.field("id"), "hash": docs.field("hash")})
     return pc.sort_indices(table, sort_keys=[("id", "ascending"), ("hash", "ascending")], null_placement="at_start").to_numpy()
 
 
-def parse(docs: DataFrame, length: int) -> DataFrame:
-    """All phrases of ``docs`` (``doc`` and ``text``): ``trigger``, ``phrase``, ``doc``, ``start``, ``count``, and ``again``.
+def _state_in_chunk(trigger: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """The state of each phrase of a chunk in corpus order, as far as the chunk tells.
 
-    A phrase that stood earlier in the same text, or in one of the same chunk that comes first in the corpus, is marked
-    ``again`` here. Of a passage with many copies, only one for each chunk is left to be compared.
+    Of a trigger's distinct phrases the least and the greatest stay ``NEW``: they tell other chunks that there are several.
     """
-    schema = StructType([*StructType.fromDDL("trigger bigint, phrase bigint"), docs.schema["doc"], *StructType.fromDDL("start int, count int, again boolean")])
-    ids = docs.select("doc", F.coalesce("text", F.lit("")))
+    state = np.full(len(phrase), REPEATED, np.int32)
+    _, first = np.unique(phrase, return_index=True)
+    state[first] = NEW
+    first = first[np.argsort(trigger[first], kind="stable")]
+    same = trigger[first[1:]] == trigger[first[:-1]]
+    state[first[1:-1][same[1:] & same[:-1]]] = EDGE
+    return state
+
+
+def _join_repeated(row: np.ndarray, start: np.ndarray, count: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Entries to keep and their counts, once ``repeated`` entries that follow each other in a text are one."""
+    follows = repeated[1:] & repeated[:-1] & (row[1:] == row[:-1]) & (start[1:] == start[:-1] + count[:-1])
+    at = np.flatnonzero(np.concatenate([[True], ~follows])[: len(row)])
+    return at, np.add.reduceat(count, at) if len(at) else count
 
+
+def _map_chunks(docs: DataFrame, columns: str, function) -> DataFrame:
+    """``doc`` and ``columns`` of the entries that ``function`` makes of the rows of each chunk in corpus order.
+
+    ``docs`` has ``doc``, ``text`` and perhaps more. ``function`` takes the chunk's columns but ``doc``, as lists, and
+    returns for each entry the number of its row, and the columns.
+    """
+    schema = StructType([docs.schema["doc"], *StructType.fromDDL(columns)])
     arrow = to_arrow_schema(schema)
 
     def run(batches):
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for part in chunks(texts):
-                order = part.start + _corpus_order(batch.column(0).slice(part.start, part.stop - part.start))
-                made = [phrases(texts[row].encode(), length) for row in order]
-                rows = np.repeat(order, [len(m[0]) for m in made])
-                trigger, phrase, start, count = (np.concatenate(column) for column in zip(*made, strict=True))
-                _, first = np.unique(phrase, return_index=True)
-                again = np.ones(len(rows), bool)
-                again[first] = False
-                columns = [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), batch.column(0).take(pa.array(rows)), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(again)]
-                yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
+            for part in chunks(batch.column(1).to_pylist()):
+                piece = batch.slice(part.start, part.stop - part.start)
+                piece = piece.take(pa.array(_corpus_order(piece.column(0))))
+                row, *made = function(*(column.to_pylist() for column in piece.columns[1:]))
+                arrays = [piece.column(0).take(pa.array(row)), *map(pa.array, made)]
+                yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, arrow, strict=True)], schema=arrow)
 
-    return ids.mapInArrow(run, schema)
+    return docs.mapInArrow(run, schema)
+
+
+def parse(docs: DataFrame, length: int) -> DataFrame:
+    """The phrases of ``docs`` (``doc`` and ``text``): ``doc``, ``trigger``, ``phrase``, ``start``, ``count`` and ``state``.
+
+    Phrases whose state is known have hashes of their own in place of the trigger, so that they spread over all tasks.
+    """
+
+    def describe(texts):
+        made = [phrases(text.encode(), length) for text in texts]
+        row = np.repeat(np.arange(len(made)), [len(m[0]) for m in made])
+        trigger, phrase, start, count = (np.concatenate(column) for column in zip(*made, strict=True))
+        state = _state_in_chunk(trigger, phrase)
+        at, count = _join_repeated(row, start, count, state == REPEATED)
+        row, trigger, phrase, start, state = (column[at] for column in (row, trigger, phrase, start, state))
+        known = state != NEW
+        trigger = np.where(known, combine(phrase, start.astype(np.uint64)), trigger)
+        return row, trigger.view(np.int64), np.where(known, np.uint64(0), phrase).view(np.int64), start, count, state
+
+    return _map_chunks(docs, "trigger bigint, phrase bigint, start int, count int, state int", describe)
 
 
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -102,62 +137,54 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     ``docs`` has ``doc``, a struct that orders the corpus, and ``text``.
     """
-    parsed = materialize(parse(docs, length))
-    place = F.struct("doc", "start").alias("place")
-    known = parsed.where(~F.col("again")).groupBy("trigger", "phrase").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    known = materialize(known)
-    several = known.groupBy("trigger").agg(F.count("*").alias("phrases")).where("phrases > 1").select("trigger")
-    again = parsed.where("again").select("doc", "start", "count")
-    later = parsed.where(~F.col("again")).join(known.where("n > 1").select("phrase", "trigger", "first"), ["trigger", "phrase"])
-    later = later.where(F.struct("doc", "start") != F.col("first")).select("doc", "start", "count")
-    edges = known.join(several, "trigger", "left_semi").select("trigger", F.col("first.doc").alias("doc"), F.col("first.start").alias("start"))
-    return again.unionByName(later).unionByName(repeated_suffixes(docs, edges, length))
+    alike = Window.partitionBy("trigger")
+    earlier = F.lag("phrase").over(alike.orderBy("phrase", "doc", "start")) == F.col("phrase")
+    several = F.min("phrase").over(alike) != F.max("phrase").over(alike)
+    state = F.when(F.col("state") != NEW, F.col("state")).when(F.col("earlier"), REPEATED).when(F.col("several"), EDGE)
+    parsed = parse(docs, length).withColumn("earlier", earlier).withColumn("several", several)
+    found = parsed.select("doc", "start", "count", state.alias("state")).where("state IS NOT NULL")
+    path = work_path(docs.sparkSession, "repeats")
+    found.write.parquet(path)
+    found = read_back(found, path)
+    edges = found.where(F.col("state") == EDGE).drop("state")
+    return found.where(F.col("state") == REPEATED).drop("state").unionByName(repeated_suffixes(docs, edges, length))
 
 
 def repeated_suffixes(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
-    """Suffixes of the phrases at ``edges`` whose first ``length`` bytes also start an earlier suffix: ``doc``, ``start``, ``count`` (1)."""
-    wanted = edges.groupBy("doc").agg(F.collect_list("start").alias("starts"))
-    joined = docs.join(wanted, "doc").select("doc", "text", "starts")
-    schema = StructType([docs.schema["doc"], *StructType.fromDDL("trigger bigint, start int, hashes array<bigint>")])
-
-    arrow = to_arrow_schema(schema)
-
-    def run(batches):
-        for batch in batches:
-            for row, (text, starts) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)):
-                raw = text.encode()
-                trigger, _, start, count = phrases(raw, length)
-                stretches = _doubling(mix(np.frombuffer(raw, np.uint8) + np.uint64(1)), length, combine).view(np.int64)
-                at = np.flatnonzero(np.isin(start, starts))
-                columns = [
-                    batch.column(0).take(pa.array(np.full(len(at), row))),
-                    pa.array(trigger[at].view(np.int64)),
-                    pa.array(start[at].astype(np.int32)),
-                    pa.array([stretches[start[i] : start[i] + count[i]] for i in at], pa.list_(pa.int64())),
-                ]
-                yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
-
-    suffixes = joined.mapInArrow(run, schema).select("doc", "start", F.posexplode("hashes").alias("offset", "suffix"))
-    places = suffixes.select("doc", (F.col("start") + F.col("offset")).alias("start"), "suffix")
+    """Suffixes of the phrases at ``edges`` whose first ``length`` bytes also start an earlier suffix: ``doc``, ``start``, ``count``."""
+    wanted = edges.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
+    joined = docs.join(wanted, "doc").select("doc", "text", "starts", "counts")
+
+    def describe(texts, starts, counts):
+        places, suffixes = [], []
+        for text, start, count in zip(texts, starts, counts, strict=True):
+            at = np.sort(np.concatenate([np.arange(s, s + n) for s, n in zip(start, count, strict=True)]))
+            letters = mix(np.frombuffer(text.encode(), np.uint8) + np.uint64(1))
+            places.append(at)
+            suffixes.append(_doubling(letters, length, combine)[at])
+        row = np.repeat(np.arange(len(texts)), list(map(len, places)))
+        start, suffix = np.concatenate(places), np.concatenate(suffixes)
+        repeated = np.ones(len(row), bool)
+        repeated[np.unique(suffix, return_index=True)[1]] = False
+        at, count = _join_repeated(row, start, np.ones(len(row), np.int64), repeated)
+        row, start, suffix, repeated = row[at], start[at], suffix[at], repeated[at]
+        suffix = np.where(repeated, combine(suffix, start.astype(np.uint64)), suffix)
+        return row, suffix.view(np.int64), start, count, repeated
+
+    suffixes = _map_chunks(joined, "suffix bigint, start int, count int, repeated boolean", describe)
     order = Window.partitionBy("suffix").orderBy("doc", "start")
-    return places.withColumn("rank", F.row_number().over(order)).where("rank > 1").select("doc", "start", F.lit(1).alias("count"))
-
-
-def removed_runs(repeats: DataFrame, length: int) -> DataFrame:
-    """For each ``doc`` with repeats, the ``starts`` and ``counts`` of its repeated stretches."""
-    return repeats.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
+    return suffixes.withColumn("rank", F.row_number().over(order)).where("repeated OR rank > 1").select("doc", "start", "count")
 
 
 def spans(starts: list[int], counts: list[int], length: int) -> list[tuple[int, int]]:
     """The bytes that stretches of ``length`` cover, as maximal runs."""
-    runs: list[list[int]] = []
-    for start, count in sorted(zip(starts, counts, strict=True)):
-        end = start + count - 1 + length
-        if runs and start <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], end)
-        else:
-            runs.append([start, end])
-    return [(a, b) for a, b in runs]
+    if not starts:
+        return []
+    start, count = np.array(starts), np.array(counts)
+    order = np.argsort(start)
+    start, end = start[order], np.maximum.accumulate((start + count)[order] - 1 + length)
+    new = np.flatnonzero(start[1:] > end[:-1]) + 1
+    return list(zip(start[[0, *new]].tolist(), end[[*(new - 1), -1]].tolist(), strict=True))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -167,9 +194,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     the same text. Rows that repeat an id are ordered by a hash of their texts; rows that repeat both are one row of
     the corpus, each treated alike. A null id comes first, and null and empty texts have no bytes.
     """
-    keyed = docs.select(_key(id_col, text_col).alias("doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    found = removed_runs(find_repeats(keyed.dropDuplicates(["doc"]) if _repeated(keyed) else keyed, length), length)
-    joined = keyed.join(found, keyed["doc"].eqNullSafe(found["doc"]), "left").select(keyed["doc"]["id"].alias(id_col), "text", "starts", "counts")
+    repeated = not docs.groupBy(id_col).count().where("count > 1").isEmpty()
+    text_hash = F.xxhash64(text_col) if repeated else F.lit(0).cast("long")
+    keyed = docs.select(F.struct(F.col(id_col).alias("id"), text_hash.alias("hash")).alias("doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    found = find_repeats(keyed.dropDuplicates(["doc"]) if repeated else keyed, length)
+    found = found.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
+    joined = keyed.join(found, "doc", "left").select(F.col("doc.id").alias(id_col), "text", "starts", "counts")
 
     schema = StructType([joined.schema[id_col], *StructType.fromDDL("n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")])
 
@@ -188,11 +218,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     return joined.mapInArrow(run, schema)
 
 
-def _repeated(keyed: DataFrame) -> bool:
-    """Whether a row repeats another's id and text. Texts are not shuffled for this."""
-    return not keyed.select("doc").groupBy("doc").count().where("count > 1").isEmpty()
-
-
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What removing repeated passages leaves of every document: sizes, and a digest of the bytes that stay."""
     made = remove_repeats(read_table(spark, tables_dir, "documents"))
