@@ -9,7 +9,7 @@ null tags as an empty list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkline.operators.validate import catalog_accepted
@@ -39,14 +39,15 @@ def latest_rows(changes: DataFrame) -> DataFrame:
     return changes.groupBy("content_id").agg(winner).select("content_id", "w.*")
 
 
-def present(rows: DataFrame) -> DataFrame:
-    """Rows as readers see them."""
+def present(rows: DataFrame, *more: str) -> DataFrame:
+    """Rows as readers see them, with ``more`` columns as they are."""
     return rows.select(
         "content_id",
         "title",
         F.coalesce("description", F.lit("")).alias("description"),
         F.coalesce("tags", F.array().cast("array<string>")).alias("tags"),
         F.timestamp_millis("updated_at_ms").alias("updated_at"),
+        *more,
     )
 
 
@@ -67,6 +68,32 @@ def merge_rows(current: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(latest_rows(candidates))
 
 
+def history(changes: DataFrame) -> DataFrame:
+    """Every version of each title, with the time it was in force.
+
+    A change comes into force when it arrives, unless one of a greater offset was there before. Neighbouring changes
+    with the same title, description and tags are one version.
+    """
+    title = Window.partitionBy("content_id")
+    place = F.struct(*_ORDER_FIELDS)
+    # The default frame takes in all changes that arrived at the same time.
+    winning = accepted_changes(changes).withColumn("winner", F.max(place).over(title.orderBy("record_ts")))
+    winning = winning.where(place == F.col("winner")).dropDuplicates(["content_id", "record_ts"])
+    shown = present(winning.withColumnRenamed("record_ts", "valid_from"), "valid_from")
+    in_time = title.orderBy("valid_from")
+    state = F.struct("title", "description", "tags")
+    versions = shown.withColumn("before", F.lag(state).over(in_time)).where(~state.eqNullSafe(F.col("before")))
+    return versions.select(
+        "content_id",
+        F.row_number().over(in_time).alias("version"),
+        "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+        "title",
+        "description",
+        "tags",
+    )
+
+
 def lookup(catalog: DataFrame, ids: DataFrame) -> DataFrame:
     """Catalog rows for a set of ids (exact match); unknown ids give nothing."""
     return catalog.join(ids.select(F.col(ids.columns[0]).alias("content_id")).distinct(), "content_id", "left_semi")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +42,9 @@ REQUESTS_COUNT = "http_server_requests_seconds_count"
 REQUESTS_BUCKET = "http_server_requests_seconds_bucket"
 RATELIMIT_REJECTED = "gateway_ratelimit_rejected_total"
 BREAKER_STATE = "resilience4j_circuitbreaker_state"
+RANK_UPDATES = "rank_redis_updates_total"
+GENERATOR_EVENTS = "generator_events_published_total"
+GATEWAY_INSTANCES = ".*8080.*"
 
 
 @dataclass(frozen=True)
@@ -186,14 +190,18 @@ def counter_rate(
     metric: str,
     matchers: Mapping[str, str | tuple[str, str]] | None = None,
     range_s: int = 60,
-    by: Sequence[str] = (),
+    by: Sequence[str] | None = (),
     grid: Grid | None = None,
 ) -> DataFrame:
-    """``sum by (by) (rate(metric{matchers}[range]))`` at every evaluation time."""
+    """``sum by (by) (rate(metric{matchers}[range]))`` at every evaluation time; for each series if ``by`` is None.
+
+    An empty label counts as absent.
+    """
     grid = grid or grid_of(samples)
     rates = series_rates(select_series(samples, metric, matchers), range_s, grid)
-    wanted = list(by)
-    group = F.array_sort(F.filter("series", lambda e: e["key"].isin(wanted) if wanted else F.lit(False)))
+    group = F.filter("series", lambda e: F.coalesce(e["value"] != "", F.lit(False)))
+    if by is not None:
+        group = F.filter(group, lambda e: e["key"].isin(list(by)) if by else F.lit(False))
     return (
         rates.withColumn("group", group)
         .groupBy("eval_s", "group")
@@ -202,11 +210,13 @@ def counter_rate(
     )
 
 
-def error_ratio(samples: DataFrame, grid: Grid | None = None, range_s: int = ALERT_RANGE_S) -> DataFrame:
-    """Share of 5xx gateway responses: summed 5xx rate over summed rate, per evaluation time."""
+def error_ratio(
+    samples: DataFrame, grid: Grid | None = None, range_s: int = ALERT_RANGE_S, instances: str = GATEWAY_INSTANCES
+) -> DataFrame:
+    """Share of 5xx responses of the matching instances: summed 5xx rate over summed rate, per evaluation time."""
     grid = grid or grid_of(samples)
     rates = series_rates(
-        select_series(samples, REQUESTS_COUNT, {"instance": ("=~", ".*8080.*")}), range_s, grid
+        select_series(samples, REQUESTS_COUNT, {"instance": ("=~", instances)}), range_s, grid
     )
     status = F.filter("series", lambda e: e["key"] == "status")
     is_5xx = F.coalesce(F.try_element_at(status, F.lit(1))["value"].rlike("^5..$"), F.lit(False))
@@ -347,3 +357,24 @@ def alert_episodes(states: DataFrame, grid: Grid) -> DataFrame:
         F.when(F.col("last_t") < grid.hi_s, F.timestamp_seconds(F.col("last_t") + grid.step_s)).alias("resolved_at"),
         "peak_value",
     )
+
+
+def dashboard_panels(samples: DataFrame, grid: Grid | None = None) -> DataFrame:
+    """Every panel of the service dashboards: (panel, eval_ts, labels, value) wherever it has a value."""
+    grid = grid or grid_of(samples)
+    rates = {
+        "http_rps": (REQUESTS_COUNT, None, ("instance",)),
+        "search_rps": (REQUESTS_COUNT, {"uri": ("=~", "/search.*")}, ("instance",)),
+        "rejections": (RATELIMIT_REJECTED, None, ("route",)),
+        "rank_updates": (RANK_UPDATES, None, None),
+        "generator_events": (GENERATOR_EVENTS, None, None),
+    }
+    curves = {name: counter_rate(samples, metric, matchers, 60, by, grid) for name, (metric, matchers, by) in rates.items()}
+    curves["error_share"] = error_ratio(samples, grid, instances=".*")
+    curves["search_p95"] = histogram_quantile(samples, 0.95, "/search.*", grid)
+    curves["rank_p95"] = histogram_quantile(samples, 0.95, "/rank/top.*", grid)
+    panels = []
+    for name, curve in curves.items():
+        labels = F.col("group_labels") if "group_labels" in curve.columns else F.create_map().cast("map<string,string>")
+        panels.append(curve.select(F.lit(name).alias("panel"), "eval_ts", labels.alias("labels"), F.col(curve.columns[-1]).alias("value")))
+    return reduce(DataFrame.unionByName, panels)

@@ -59,6 +59,21 @@ def catalog_snapshot_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datet
     return C.apply_changes(changes, F.lit(as_of).cast("timestamp"))
 
 
+def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each title with the time it was in force, for audits."""
+    return C.history(catalog_changes(spark, tables_dir))
+
+
+def catalog_change_outcomes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the change feed as a stream; return applied and rejected changes per micro-batch and topic partition."""
+    from inkline.session import table_path
+    from inkline.streaming import catalog_feed
+
+    root = root or work_path(spark, "catalog")
+    catalog_feed.run(spark, table_path(tables_dir, "catalog_changes"), root)
+    return catalog_feed.read_outcomes(spark, root)
+
+
 def catalog_lookup(spark: SparkSession, tables_dir: str, ids: DataFrame | list[str] | None = None) -> DataFrame:
     """Catalog rows for a set of ids; by default every content id the event topic mentions."""
     if ids is None:

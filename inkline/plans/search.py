@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkline.functions.strings import tokens
+from inkline.functions.strings import is_blank, tokens
 from inkline.operators import search as S
 from inkline.operators import text as X
 from inkline.plans.catalog import CATALOG_TABLE_SQL, current_catalog
@@ -210,6 +210,17 @@ def search_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.totals(hits, requests)
 
 
+def search_query_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What people search for and what finds nothing, per query text whatever its case, punctuation and spacing."""
+    asked = search_requests(spark, tables_dir).where((F.col("endpoint") == "search") & ~is_blank("q"))
+    asked = asked.select("query_id", "requested_at", F.array_join(tokens("q"), " ").alias("query_text"))
+    return asked.join(search_total(spark, tables_dir), "query_id").groupBy("query_text").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.count_if(F.col("total") == 0).alias("unanswered"),
+        F.max("requested_at").alias("last_asked"),
+    )
+
+
 def search_highlight(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, requests, hits = _filtered(spark, tables_dir)
     page_hits = S.page(S.sort_hits(hits, requests, docs), requests)
@@ -383,3 +394,12 @@ kept AS (
 SELECT r.query_id, CASE WHEN r.q IS NULL THEN NULL ELSE coalesce(k.n, 0) END::BIGINT AS total
 FROM req r LEFT JOIN kept k USING (query_id)
 """
+
+SEARCH_QUERY_REPORT_SQL = rf"""
+WITH totals AS ({SEARCH_TOTAL_SQL})
+SELECT array_to_string(list_transform(regexp_extract_all(q, '[\p{{L}}\p{{Nd}}]+'), lambda x: lower(x)), ' ') AS query_text,
+       count(*) AS searches, count(*) FILTER (WHERE total = 0) AS unanswered, max(requested_at) AS last_asked
+FROM search_requests JOIN totals USING (query_id)
+WHERE coalesce(regexp_matches(q, '[^\x00-\x20]'), false)
+GROUP BY 1
+"""

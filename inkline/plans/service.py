@@ -78,6 +78,11 @@ def rank_latency_quantile(spark: SparkSession, tables_dir: str, q: float = 0.95)
     return M.histogram_quantile(samples, q, "/rank/top.*", M.grid_of(samples))
 
 
+def dashboard_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every panel of the service dashboards over all scraped samples, to keep curves beyond the monitoring's retention."""
+    return M.dashboard_panels(metric_samples(spark, tables_dir).unionByName(read_table(spark, tables_dir, RANK_METRIC_SAMPLES)))
+
+
 def service_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples = metric_samples(spark, tables_dir)
     return M.alert_states(samples, M.grid_of(samples)).select("alert", "eval_ts", "value", "state")

@@ -36,6 +36,7 @@ ROWS_SCHEMA = schema_of(
     "content_id STRING, title STRING, description STRING, tags ARRAY<STRING>, "
     "updated_at_ms BIGINT, topic_offset BIGINT, record_ts TIMESTAMP"
 )
+OUTCOMES_SCHEMA = schema_of("topic_part INT, first_offset BIGINT, last_offset BIGINT, applied BIGINT, rejected BIGINT")
 POSTINGS_SCHEMA = schema_of("field STRING, term STRING, content_id STRING, tf BIGINT, dl BIGINT")
 
 
@@ -58,8 +59,11 @@ def _process_batch(
     rejected = checked.where(~F.col("valid"))
     write_batch(rejected, f"{root}/quarantine", batch_id)
     write_batch(
-        checked.groupBy().agg(
-            F.count_if("valid").alias("applied"), F.count_if(~F.col("valid")).alias("rejected")
+        checked.groupBy("topic_part").agg(
+            F.min("topic_offset").alias("first_offset"),
+            F.max("topic_offset").alias("last_offset"),
+            F.count_if("valid").alias("applied"),
+            F.count_if(~F.col("valid")).alias("rejected"),
         ),
         f"{root}/outcomes",
         batch_id,
@@ -90,6 +94,11 @@ def read_catalog(spark: SparkSession, root: str) -> DataFrame:
     return C.present(read_rows(spark, root))
 
 
+def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Applied and rejected changes per micro-batch and topic partition, with the offsets they cover."""
+    return read_batches(spark, f"{root}/outcomes", OUTCOMES_SCHEMA).select(BATCH_COLUMN, *OUTCOMES_SCHEMA.fieldNames())
+
+
 def read_postings(spark: SparkSession, root: str) -> DataFrame:
     """Postings of every document's latest version only."""
     versions = read_rows(spark, root).select("content_id", BATCH_COLUMN)

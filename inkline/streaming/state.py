@@ -23,8 +23,8 @@ from inkline.session import is_missing
 BATCH_COLUMN = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={int(batch_id)}")
+def write_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/{BATCH_COLUMN}={int(batch_id)}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
@@ -108,6 +108,7 @@ _SIMPLE_TYPES = {
     "DOUBLE": T.DoubleType(),
     "BOOLEAN": T.BooleanType(),
     "TIMESTAMP": T.TimestampType(),
+    "DATE": T.DateType(),
     "ARRAY<STRING>": T.ArrayType(T.StringType()),
 }
 
