@@ -4,7 +4,8 @@ In each of several independent trees a text follows one path: at every level the
 of that tree and level, chooses the branch. Two texts of similarity s choose the same one with probability s, so similar
 texts stay together and others part. A node with few texts is compared exhaustively; a larger one compares its texts
 with its first one and branches on. Groups of thousands of near copies so give a few links for each text, not all pairs,
-and what one tree parts another one joins. Every link is confirmed on the full sets of shingles.
+and what one tree parts another one joins. What is still apart among texts of large nodes is then searched exactly: two
+similar sets share one of their rarest shingles. Every link is confirmed on the full sets of shingles.
 """
 
 from __future__ import annotations
@@ -23,10 +24,18 @@ from inkline.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 # A pair of similarity 0.8 shares a node of three levels in one tree with probability 0.5: it is missed by all of 20 once in a million times.
+# If that node is small the pair is compared there, otherwise both texts take part in the exact search.
 TREES = 20
 FIRST_LEVEL = 3
 LEVELS = 10
 SMALL_NODE = 8
+# Common shingles are known from so many texts, and at most so many of them. They only order the exact search: any order finds the same pairs.
+ORDER_TEXTS = 2_000
+ORDER_SHINGLES = 100_000
+# Texts with one rare shingle are compared in blocks of about so many.
+BLOCK_TEXTS = 500
+# Up to so many keys or shingles are sent to every executor (some 50 MB), so that what they choose from need not be shuffled.
+BROADCAST_ROWS = 1_000_000
 
 _LOWER = bytes(range(256)).lower()
 
@@ -73,15 +82,16 @@ def shingle_sets(docs: DataFrame, size: int, columns: str, trees: int = TREES) -
     return map_texts(docs, make, columns, "key")
 
 
-def candidate_pairs(sets: DataFrame, trees: int = TREES) -> DataFrame:
+def candidate_pairs(sets: DataFrame, trees: int = TREES) -> tuple[DataFrame, DataFrame]:
     """Pairs ``a`` < ``b`` of texts that meet in a small node, or of a text and the first one of a large node, in any tree.
 
-    ``sets`` has one row per distinct set: ``key`` and ``paths``.
+    ``sets`` has one row per distinct set: ``key`` and ``paths``. Also returned is the ``key`` of
+    each text in any large node: its pairs there are not all compared.
     """
     depth = LEVELS - FIRST_LEVEL + 1
     tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
     rows = sets.select("key", "paths", tree).select("key", F.slice("paths", F.col("tree") * depth + 1, F.lit(depth)).alias("path"))
-    found = []
+    found, crowded = [], None
     for level in range(depth):
         node = F.get("path", F.lit(level)).alias("node")
         sizes = rows.select("key", node).groupBy("node").agg(F.count("*").alias("n"), F.min("key").alias("first")).where("n > 1")
@@ -92,18 +102,95 @@ def candidate_pairs(sets: DataFrame, trees: int = TREES) -> DataFrame:
         rows = rows.where(F.col("n") > SMALL_NODE)
         found.append(rows.where("key > first").select(F.col("first").alias("a"), F.col("key").alias("b")))
         rows = rows.select("key", "path")
+        if crowded is None:  # large nodes of later levels are parts of these
+            crowded = rows.select("key").distinct()
         if rows.isEmpty():
             break
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.unionByName(more)
-    return pairs.distinct()
+    return pairs.distinct(), crowded
+
+
+def chosen(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` is among the distinct ``values``."""
+    values = materialize(values)
+    return rows.join(F.broadcast(values) if values.count() <= BROADCAST_ROWS else values, column, "left_semi")
+
+
+def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
+    """Shingles that several of up to ``ORDER_TEXTS`` texts have, the most common last."""
+    some = chosen(docs, docs.select("key").orderBy(F.xxhash64("key"), "key").limit(ORDER_TEXTS), "key")
+    each = shingle_sets(some, size, "shingles array<bigint>").select(F.explode("shingles").alias("shingle"))
+    counted = each.groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(ORDER_SHINGLES)
+    return counted.toPandas()["shingle"].to_numpy(np.int64)[::-1].copy()
+
+
+def rarest_shingles(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
+    """``key``, ``n`` and the ``rarest`` shingles of each set, in one order for all.
+
+    There are so many that a set without any of them is not similar enough: it lacks more than the share that may differ.
+    """
+    order = np.argsort(common)
+    known = common[order]
+
+    def make():
+        def rarest(found: np.ndarray) -> np.ndarray:
+            found = found.view(np.int64)
+            rank = np.full(len(found), -1)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                rank = np.where(known[at] == found, order[at], -1)
+            return found[np.lexsort((found, rank))][: len(found) + 1 + (-percent * len(found) // 100)]
+
+        def describe(texts: list[str]) -> dict[str, list]:
+            sets = [shingles(text, size) for text in texts]
+            return {"n": [len(s) for s in sets], "rarest": [rarest(s) for s in sets]}
+
+        return describe
+
+    return map_texts(docs, make, "n int, rarest array<bigint>", "key")
+
+
+def pairs_apart(docs: DataFrame, components: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs of ``docs`` in different ``components`` that may be similar enough, by the rarest shingles they share.
+
+    Of the texts with one shingle, those outside its largest component are compared with all; others are linked already.
+    """
+    sets = rarest_shingles(docs, size, percent, common_shingles(docs, size)).join(components.withColumnRenamed("node", "key"), "key", "left")
+    sets = materialize(sets.withColumn("component", F.coalesce("component", "key")))
+    each = sets.select("key", "n", "component", F.posexplode("rarest").alias("pos", "shingle"))
+    shared = each.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    each = materialize(chosen(each, shared.select("shingle"), "shingle"))
+    parts = each.groupBy("shingle", "component").agg(F.count("*").alias("texts"))
+    blocks = parts.groupBy("shingle").agg(F.max(F.struct("texts", "component")).alias("main"), F.sum("texts").alias("texts"))
+    blocks = blocks.select("shingle", F.col("main.component").alias("main"), F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int").alias("salts"))
+    each = materialize(each.join(blocks, "shingle"))
+    right = each.withColumn("salt", F.pmod(F.xxhash64("key"), F.col("salts")).cast("int"))
+    left = each.where("component != main").withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    l, r = left.alias("l"), right.alias("r")
+    # Two texts outside the largest component meet twice, and count once.
+    once = (F.col("r.component") == F.col("r.main")) | (F.col("l.key") < F.col("r.key"))
+
+    def enough(shared, n, m):
+        return 100 * shared >= percent * (n + m - shared)
+
+    # What two sets share is at most what follows their first common shingle, and it.
+    follow = F.least(F.col("l.n") - F.col("l.pos"), F.col("r.n") - F.col("r.pos"))
+    apart = (F.col("l.component") != F.col("r.component")) & once
+    same = (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.salt") == F.col("r.salt"))
+    likely = enough(F.least("l.n", "r.n"), F.col("l.n"), F.col("r.n"))
+    met = l.join(r, same & apart & likely).select(F.col("l.key").alias("x"), F.col("r.key").alias("y"), F.col("l.n").alias("n"), F.col("r.n").alias("m"), follow.alias("follow"))
+    # At the last common one among the rarest, all before it are counted.
+    counted = met.groupBy("x", "y", "n", "m").agg(F.count("*").alias("shared"), F.min("follow").alias("follow"))
+    most = F.col("shared") - 1 + F.col("follow")
+    return counted.where(enough(most, F.col("n"), F.col("m"))).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
 
 def confirm(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``pairs`` whose full sets of shingles are similar enough. Only texts in a pair are read into sets."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = materialize(shingle_sets(docs.join(wanted, "key", "left_semi"), size, "shingles array<bigint>"))
+    sets = materialize(shingle_sets(chosen(docs, wanted, "key"), size, "shingles array<bigint>"))
     left = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("left")), "a")
     both = left.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("right")), "b")
     shared = F.size(F.array_intersect("left", "right"))
@@ -121,9 +208,14 @@ def group_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     copies = described.select("key", "set_hash").join(firsts, "set_hash").where("key > first").select(F.col("key").alias("b"), F.col("first").alias("a"))
     copies = materialize(copies)
     distinct = described.where("set_hash is not null").select("key", "paths").join(copies.select(F.col("b").alias("key")), "key", "left_anti")
-    pairs = materialize(candidate_pairs(distinct, trees))
-    links = confirm(docs, pairs, size, percent).unionByName(copies.select("a", "b"))
-    found = connected_components(links).withColumnRenamed("node", "key")
+    pairs, crowded = candidate_pairs(distinct, trees)
+    links = confirm(docs, materialize(pairs), size, percent).unionByName(copies.select("a", "b"))
+    found = connected_components(links)
+    crowd = chosen(docs, crowded, "key")
+    more = materialize(confirm(docs, materialize(pairs_apart(crowd, found, size, percent)), size, percent))
+    if not more.isEmpty():
+        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    found = found.withColumnRenamed("node", "key")
     return described.select("key", "n_shingles").join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
 
 

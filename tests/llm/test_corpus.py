@@ -85,6 +85,24 @@ def test_near_duplicates_equal_all_pairs(spark, size):
     assert [rows[i] for i in range(len(texts))] == groups_by_definition(texts, size, 80)
 
 
+def test_large_groups_of_uneven_copies_equal_all_pairs(spark):
+    pick, size = random.Random(8), 2000
+    template = [f"w{i}" for i in range(100)]
+    texts = []
+    for i in range(size):
+        own = set(pick.sample(range(100), pick.randint(3, 20)))
+        texts.append(" ".join(f"x{i}n{k}" if k in own else word for k, word in enumerate(template)))
+    # With runs of one word, each changed word changes one shingle.
+    has = np.array([[word[0] == "w" for word in text.split()] for text in texts], dtype=np.int32)
+    shared = has @ has.T
+    group = np.arange(size)
+    for i, j in zip(*np.nonzero(np.triu(100 * shared >= 80 * (200 - shared), 1)), strict=True):
+        if group[i] != group[j]:
+            group[group == max(group[i], group[j])] = min(group[i], group[j])
+    rows = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, enumerate(texts)), 1).collect()}
+    assert [rows[i] for i in range(size)] == group.tolist()
+
+
 def test_components_of_a_long_path(spark):
     order = random.Random(3).sample(range(40), 40)
     links = [(a, b) for a, b in zip(order, order[1:], strict=False)] + [(100, 101), (101, 101), (200, 200)]
