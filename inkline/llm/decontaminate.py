@@ -86,22 +86,24 @@ def find_phrases(index: DataFrame, pairs: DataFrame, window: int = WINDOW) -> Da
     return found.where(F.col("n") >= span).select("doc", "item", "start", F.when(F.col("size") == 1, F.col("start") + 1).otherwise(F.col("start") + F.col("n") + 1).alias("end"))
 
 
-def find_near(index: DataFrame, pairs: DataFrame, distance: int, least_share: float = 0.6) -> DataFrame:
+def find_near(index: DataFrame, pairs: DataFrame, distance: int | None = None, least_share: float = 0.6) -> DataFrame:
     """Documents where ``least_share`` of an item's distinct word pairs stand within ``distance`` words, in any order.
 
     One row per document, item and stretch of ``distance`` words: ``share`` of the pairs found there. Stretches overlap by half.
+    Without a ``distance`` it follows each item's length: two to four times as many words, so that one stretch holds all of a copy.
     """
-    distinct = pairs.select("item", "term").distinct()
+    width = F.lit(max(1, distance // 2)) if distance else F.pow(F.lit(2), F.ceil(F.log2("size")))
+    distinct = pairs.select("item", "term", width.cast("int").alias("width")).distinct()
     sizes = distinct.groupBy("item").agg(F.count("*").alias("all"))
     counted = index.groupBy("term").agg(F.count("*").alias("seen"))
     # A share of the pairs can't be reached without one of the rarest others; only their stretches are looked at.
     rank = F.row_number().over(Window.partitionBy("item").orderBy("seen", "term"))
     ranked = distinct.join(counted, "term", "left").fillna(0, ["seen"]).withColumn("rank", rank).join(sizes, "item")
-    rare = ranked.where(F.col("rank") <= F.floor(F.col("all") * (1 - least_share)) + 1).select("item", "term")
-    half = F.floor(F.col("pos") / F.lit(max(1, distance // 2)))
-    places = index.select("doc", "term", F.explode(F.array(half - 1, half)).alias("stretch"))
-    near = places.join(rare, "term").select("doc", "stretch", "item").distinct()
-    inside = near.join(distinct, "item").join(places.distinct(), ["doc", "stretch", "term"])
+    rare = ranked.where(F.col("rank") <= F.floor(F.col("all") * (1 - least_share)) + 1).select("item", "term", "width")
+    half = F.floor(F.col("pos") / F.col("width"))
+    places = index.join(distinct.select("term", "width").distinct(), "term").select("doc", "term", "width", F.explode(F.array(half - 1, half)).alias("stretch")).distinct()
+    near = places.join(rare, ["term", "width"]).select("doc", "stretch", "item").distinct()
+    inside = near.join(distinct, "item").join(places, ["doc", "stretch", "term", "width"])
     share = inside.groupBy("doc", "item", "stretch").agg(F.count("*").alias("n")).join(sizes, "item")
     return share.select("doc", "item", "stretch", (F.col("n") / F.col("all")).alias("share")).where(F.col("share") >= least_share)
 
@@ -111,30 +113,38 @@ def numbered_pairs(items: DataFrame, id_col: str = "item_id", text_col: str = "t
     return item_pairs(items, id_col, text_col).withColumn("term", F.xxhash64("word", "after"))
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def find_contamination(index: DataFrame, pairs: DataFrame, window: int = WINDOW) -> DataFrame:
     """For each document with a match: ``doc``, the number of words ``n_hit`` inside matches, and the matching ``items``."""
-    pairs = materialize(numbered_pairs(items))
-    phrases = materialize(find_phrases(build_index(docs, pairs), pairs, window))
+    phrases = materialize(find_phrases(index, pairs, window))
     covered = phrases.select("doc", F.explode(F.sequence("start", F.col("end") - 1)).alias("pos")).distinct()
     hit = covered.groupBy("doc").agg(F.count("*").alias("n_hit"))
     return hit.join(phrases.groupBy("doc").agg(F.collect_set("item.id").alias("items")), "doc")
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` and ``items``, the ids of matching items.
+    """One row per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``, ``items`` and ``near``.
 
+    ``items`` are the ids of matching items. ``near`` also has those of changed or reordered copies, each with the greatest
+    ``share`` of its word pairs that stand near each other.
     ``docs`` has doc_id and text, ``items`` item_id and text. Null and empty texts have no words and match nothing.
     Repeated rows give repeated rows. Without items nothing matches.
     """
     sizes = docs.select("doc_id", F.xxhash64("text").alias("hash"), F.size(words(F.col("text"))).cast("long").alias("n_words"))
-    found = find_contamination(docs, items, window).select(F.col("doc.id").alias("id"), F.col("doc.hash").alias("text_hash"), "n_hit", "items")
+    pairs = materialize(numbered_pairs(items))
+    index = build_index(docs, pairs)
+    shares = find_near(index, pairs).groupBy("doc", F.col("item.id").alias("item_id")).agg(F.max("share").alias("share"))
+    near = shares.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("item_id", "share"))).alias("near"))
+    found = find_contamination(index, pairs, window).join(near, "doc", "full")
+    found = found.select(F.col("doc.id").alias("id"), F.col("doc.hash").alias("text_hash"), "n_hit", "items", "near")
     both = sizes.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash")), "left")
-    return both.select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast(found.schema["items"].dataType)).alias("items"))
+    lists = (F.coalesce(name, F.array().cast(found.schema[name].dataType)).alias(name) for name in ("items", "near"))
+    return both.select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), *lists)
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` without any match, with all their columns."""
-    found = find_contamination(docs, items, window).select(F.col("doc.id").alias("found_id"), F.col("doc.hash").alias("found_hash"))
+    pairs = materialize(numbered_pairs(items))
+    found = find_contamination(build_index(docs, pairs), pairs, window).select(F.col("doc.id").alias("found_id"), F.col("doc.hash").alias("found_hash"))
     same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_hash"])
     return docs.join(found, same, "left_anti")
 
@@ -151,6 +161,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(ids.cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
         "items",
+        "near",
     )
 
 

@@ -123,7 +123,7 @@ def test_overlap_equals_expected_sql(spark, data_root, tmp_path):
                 path = f"{folder}/{name}.parquet"
                 db.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path if os.path.isfile(path) else path + '/*.parquet'}')")
             want = sorted(db.execute(decontaminate.BENCHMARK_OVERLAP_SQL).fetchall())
-        assert sorted(tuple(r) for r in decontaminate.benchmark_overlap(spark, folder).drop("items").collect()) == want
+        assert sorted(tuple(r) for r in decontaminate.benchmark_overlap(spark, folder).drop("items", "near").collect()) == want
 
 
 def test_items_whose_words_stand_near_each_other(spark):
@@ -135,6 +135,18 @@ def test_items_whose_words_stand_near_each_other(spark):
     assert {r.doc.id for r in near.collect()} == {1}
 
 
+def test_changed_and_reordered_copies_are_listed(spark):
+    items = {1: prose(40, 30), 2: prose(42, 200)}
+    changed = [word if i % 8 else "other" for i, word in enumerate(items[2].split())]
+    parts = [items[1].split()[i : i + 6] for i in range(0, 30, 6)]
+    texts = [" ".join(sum(reversed(parts), [])), f"{prose(43, 77)} {' '.join(changed)}", prose(41, 300)]
+    found = decontaminate.contamination(documents(spark, enumerate(texts)), spark.createDataFrame(list(items.items()), "item_id bigint, text string"))
+    rows = {r.doc_id: r for r in found.collect()}
+    assert [rows[i].n_hit for i in range(3)] == [0, 0, 0]
+    assert [[n.item_id for n in rows[i].near] for i in range(3)] == [[1], [2], []]
+    assert 0.6 <= rows[1].near[0].share < 1
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD)
     bench = spark.createDataFrame([(1, prose(2, 30))], "item_id bigint, text string")
