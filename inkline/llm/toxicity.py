@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +12,14 @@ from pyspark.sql import functions as F
 from inkline.llm.texts import hash_words, map_texts, mix, word_bytes
 from inkline.sources.tables import read_table
 
-# Words are known by their first bytes, so that endings and compounds share counts.
-STEM_BYTES = 4
+# Words are known by their first characters, so that endings and compounds share counts.
+STEM_CHARS = 4
+# Scripts without spaces between words, and the length of the overlapping runs that stand for words there:
+# Chinese and Japanese; Thai, Lao, Burmese and Khmer.
+_UNSPACED = (
+    (re.compile("[\u3005-\u3007\u3041-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]+"), 2),
+    (re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]+"), 4),
+)
 # Stems are hashed into so many cells: the size of the model, whatever the size of the corpus.
 CELL_BITS = 20
 DISCOUNT = 0.75
@@ -20,9 +28,22 @@ PRIOR_WORDS = 5
 CALIBRATION_TEXTS = 20_000
 
 
+def stems(text: str) -> list[bytes]:
+    """The first characters of each word, and all runs of characters where words are not set apart."""
+    runs: list[bytes] = []
+    if not text.isascii():
+        for script, size in _UNSPACED:
+            for found in script.findall(text):
+                runs += [found[i : i + size].encode() for i in range(max(1, len(found) - size + 1))]
+            text = script.sub(" ", text)
+    heads = ((word[:STEM_CHARS], word) for word in word_bytes(text))
+    # A character has up to four bytes.
+    return [head if head.isascii() else word[: 4 * STEM_CHARS].decode(errors="ignore")[:STEM_CHARS].encode() for head, word in heads] + runs
+
+
 def stem_cells(text: str) -> np.ndarray:
     """The cell of each word's stem."""
-    return (mix(hash_words([word[:STEM_BYTES] for word in word_bytes(text)])) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+    return (mix(hash_words(stems(text))) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
 def count_stems(labelled: DataFrame, label_col: str = "label", text_col: str = "text") -> DataFrame:

@@ -147,6 +147,15 @@ def test_changed_and_reordered_copies_are_listed(spark):
     assert 0.6 <= rows[1].near[0].share < 1
 
 
+def test_toxic_words_in_scripts_of_several_bytes(spark):
+    # Invented sentences: the telling word stands inside a run without spaces, or differs after its second letter.
+    pairs = [("今天我们去公园坏蛋散步", "今天我们去公园朋友散步"), ("это дурной день", "это дубовый день")]
+    for toxic, ordinary in pairs:
+        labelled = spark.createDataFrame([(1, toxic), (0, ordinary)] * 20, "label int, text string")
+        scores = {r.doc_id: r.score for r in toxicity.score_toxicity(documents(spark, [(1, toxic), (0, ordinary)]), labelled, labelled).collect()}
+        assert scores[1] > 0.5 > scores[0]
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD)
     bench = spark.createDataFrame([(1, prose(2, 30))], "item_id bigint, text string")
