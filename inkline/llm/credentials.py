@@ -23,10 +23,12 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
 # Parts that are too common to be reported alone.
-_NAMED = re.compile(r"""(?:username|user|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[^\s"',;]{3,}""")
+_NAMED = re.compile(r"""(?:username|user|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[^\s"',;]{3,}""", re.IGNORECASE)
 _KEY_ID = re.compile(r"A[A-Z]{3}[A-Z0-9]{8,}")
 _SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 _URL = re.compile(r"""(?:https?|ftp|s3|postgres|postgresql|mysql|mongodb|redis|amqp)://[^\s"'<>]+""")
+# User, password and host of a URL. A port is no password; a password may hold a slash that should have been escaped.
+_LOGIN = re.compile(r"://([^:/?#@]*):(?![0-9]{1,5}[/?#])([^/?#]{8,}|[^@]{8,})@(.+)")
 _ADDRESS = re.compile(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]{1,5})?(?![0-9.])")
 
 
@@ -55,6 +57,17 @@ def near(parts: list[Span], others: list[Span], reach: int) -> list[Span]:
     return [p for p, k in zip(parts, before.tolist(), strict=True) if k >= 0 and ends[k] >= p[1] - reach]
 
 
+def url_parts(text: str) -> tuple[list[Span], list[Span], list[Span]]:
+    """Users, passwords and endpoints of the URLs in a text. Without a password the whole URL is an endpoint."""
+    users, passwords, endpoints = [], [], []
+    for url in _URL.finditer(text):
+        if login := _LOGIN.search(text, *url.span()):
+            users += [("identifier", *login.span(1))] if login[1] else []
+            passwords.append(("secret", *login.span(2)))
+        endpoints.append(("endpoint", *(login.span(3) if login else url.span())))
+    return users, passwords, endpoints
+
+
 def linked_parts(text: str, base: list[Span], reach: int = REACH) -> list[Span]:
     """Weak parts of credentials that others complete within ``reach``.
 
@@ -64,13 +77,17 @@ def linked_parts(text: str, base: list[Span], reach: int = REACH) -> list[Span]:
     if "=" in text or ":" in text:
         identifiers = without_overlaps([("identifier", *m.span()) for m in _NAMED.finditer(text)], []) + identifiers
     endpoints = [("endpoint", *m.span()) for m in _ADDRESS.finditer(text)]
+    passwords: list[Span] = []
     if "://" in text:
-        endpoints += [("endpoint", *m.span()) for m in _URL.finditer(text)]
+        users, passwords, hosts = url_parts(text)
+        if passwords:
+            identifiers, endpoints = (without_overlaps(parts, passwords + users + hosts) for parts in (identifiers, endpoints))
+        identifiers, endpoints = identifiers + users, endpoints + hosts
     names = identifiers + endpoints + [s for s in base if s[0] == "access"]
     if not names:
         return []
     weak = [("secret", *m.span()) for m in _SECRET.finditer(text) if _looks_random(m[0])]
-    secrets = without_overlaps(weak, names) + [s for s in base if s[0] != "access"]
+    secrets = without_overlaps(weak, names + passwords) + passwords + [s for s in base if s[0] != "access"]
     linked = [s for s in near(secrets, names, reach) if s[0] == "secret"]
     return linked + near(identifiers + endpoints, secrets, reach)
 
