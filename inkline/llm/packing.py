@@ -8,6 +8,9 @@ each packed by itself. The gaps that remain are filled by cutting the documents
 from __future__ import annotations
 
 import os
+import re
+import struct
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -26,25 +29,42 @@ END_ID = 1
 # About so many documents are packed together. Each brings less than one sequence of ids, so a group has at most some 16 MB.
 GROUP_DOCUMENTS = 2048
 # Words that a process remembers at most before it starts anew, and their greatest length in bytes.
-CACHED = 500_000
+CACHED = 700_000
 CACHED_BYTES = 64
 ID_BYTES = 4
 
+_LOWER = bytes(range(256)).lower()
+# Small Latin letters, which need no normalization, and what may follow them: signs that never join letters to one token.
+_PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)")
+# The vocabulary writes bytes as characters: visible ones as they are, the others as those from 256 on, in order.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_NAMES = dict(zip((b for b in range(256) if b not in _VISIBLE), range(256, 512)))
+
 PIECES = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
 class WordIds(dict):
     """The ids of each word, as little-endian 32-bit numbers.
 
-    No token of the vocabulary reaches over white space, so the ids of a text are those of its words. Each word is encoded once.
+    No token of the vocabulary reaches over white space, or from letters to signs, and capitals count as small letters. So the
+    ids of a text are those of its words in small letters, and each word is encoded once.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        plain = _PLAIN.fullmatch(word)
+        if plain and plain[2]:
+            ids = self[plain[1]] + self[plain[2]]
+        else:
+            if plain:
+                found = [t.id for t in self.model.tokenize(word.decode("latin-1").translate(_BYTE_NAMES))]
+            else:
+                found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
         if len(word) <= CACHED_BYTES:
             if len(self) >= CACHED:
                 self.clear()
@@ -52,7 +72,15 @@ class WordIds(dict):
         return ids
 
     def of(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode().split()))
+        data = text.encode()
+        # The names of special tokens are written in small letters only.
+        return b"".join(map(self.__getitem__, (data if b"<|" in data else data.translate(_LOWER)).split()))
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The words known to this process, which later tasks go on with."""
+    return WordIds(path)
 
 
 def first_fit_decreasing(sizes: list[int], room: int) -> list[list[int]]:
@@ -129,7 +157,7 @@ def pack(docs: DataFrame, vocabulary: str, room: int = SEQUENCE_TOKENS, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def make():
-        words = WordIds(vocabulary)
+        words = word_ids(vocabulary)
 
         def describe(texts: list[str]) -> dict[str, list]:
             made = {"doc_tokens": [], "whole": [], "rest": []}

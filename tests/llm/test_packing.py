@@ -10,7 +10,7 @@ from inkline.llm import packing
 from inkline.llm.ranks import ranked, sums_to_end
 
 # Made up for the test: texts of odd shapes.
-TEXTS = [None, "", " ", "It's  the SAME line\n" * 3, "ΣΣ é ́x <|endoftext|>y 한국어 text\x1cand\x85more", "word " * 9000, "a" * 3000, "same", "same"]
+TEXTS = [None, "", " ", "It's  the SAME line\n" * 3, "ΣΣ é ́x <|endoftext|>y 한국어 text\x1cand\x85more", "word " * 9000, "a" * 3000, "same", "same", "<|ENDOFTEXT|> It's we're DON'T, x`s y_z a1b2 (end).\" --no", "İI K naïve, Straße!"]
 
 
 def vocabulary():
