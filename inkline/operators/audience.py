@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from inkline.functions.strings import floor_div
+
 ARCHIVE_COLUMNS = ["day", "event_id", "user_id", "content_id", "ts", "action", "session_id", "device_type", "referrer", "record_ts"]
 
 
 def archive_rows(valid_events: DataFrame) -> DataFrame:
     """Valid topic events in the archive's columns, each once. Redelivered copies agree in all of them."""
     props = [F.col(f"props.{name}").alias(name) for name in ("action", "session_id", "device_type", "referrer")]
-    day = F.to_date("record_ts").alias("day")
+    # The UTC day, whatever the session's time zone.
+    day = F.date_from_unix_date(floor_div(F.unix_seconds("record_ts"), 86_400).cast("int")).alias("day")
     return valid_events.select(day, "event_id", "user_id", "content_id", "ts", *props, "record_ts").distinct()
 
 

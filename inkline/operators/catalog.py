@@ -99,18 +99,27 @@ def lookup(catalog: DataFrame, ids: DataFrame) -> DataFrame:
     return catalog.join(ids.select(F.col(ids.columns[0]).alias("content_id")).distinct(), "content_id", "left_semi")
 
 
+def _has_text_id(value: Column) -> Column:
+    """Whether a record's value is a JSON object with a text id."""
+    return F.coalesce(F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.id", "variant")) == "STRING", F.lit(False))
+
+
 def decode_change_records(records: DataFrame) -> DataFrame:
     """Typed catalog changes from change-feed records, as ``change_records`` writes them.
 
     The id is the payload's, whatever the record's key is. A value that is no JSON object with a text id gives no row.
     """
-    payload = F.try_parse_json("value")
-    kind = F.schema_of_variant(F.try_variant_get(payload, "$.id", "variant"))
-    found = records.select("topic_part", "topic_offset", payload.alias("payload"), kind.alias("kind")).where(F.col("kind") == "STRING")
+    found = records.where(_has_text_id(F.col("value"))).select("topic_part", "topic_offset", F.try_parse_json("value").alias("payload"))
     fields = {"content_id": ("id", "string"), "title": ("title", "string"), "description": ("desc", "string"), "tags": ("tags", "array<string>"), "updated_at_ms": ("updatedAt", "bigint")}
     return found.select("topic_part", "topic_offset", *(F.try_variant_get("payload", f"$.{key}", kind).alias(name) for name, (key, kind) in fields.items()))
 
 
+def decode_outcomes(records: DataFrame) -> DataFrame:
+    """How many records of each topic partition ``decode_change_records`` reads, and how many it skips."""
+    good = _has_text_id(F.col("value"))
+    return records.groupBy("topic_part").agg(F.count_if(good).alias("decoded"), F.count_if(~good).alias("skipped"))
+
+
 def change_records(changes: DataFrame) -> DataFrame:
     """One change-feed record per accepted change, with the defaults the service fills in."""
     value = F.to_json(

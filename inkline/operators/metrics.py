@@ -316,7 +316,8 @@ def alert_states(samples: DataFrame, grid: Grid | None = None) -> DataFrame:
     condition holds (gaps and islands: T minus its step index is constant
     within a run). The alert fires at T when the condition held at every
     evaluation time from T minus its hold duration to T, that is when its run
-    began by then, or began at the first evaluation time.
+    began by then. One that holds from the first evaluation time on is pending
+    for its full duration too.
     """
     grid = grid or grid_of(samples)
     holds = alert_conditions(samples, grid).withColumn("t", F.unix_seconds("eval_ts"))
@@ -334,9 +335,7 @@ def alert_states(samples: DataFrame, grid: Grid | None = None) -> DataFrame:
         "alert",
         "eval_ts",
         F.col("value").cast("double").alias("value"),
-        F.when(
-            F.col("run_start") <= F.greatest(F.col("t") - F.col("for_s"), F.lit(grid.lo_s)), "firing"
-        ).otherwise("pending").alias("state"),
+        F.when(F.col("run_start") <= F.col("t") - F.col("for_s"), "firing").otherwise("pending").alias("state"),
         "run",
         "t",
     )

@@ -55,7 +55,7 @@ def catalog_snapshot_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datet
         if bounds["lo"] is None:
             as_of = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
         else:
-            as_of = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+            as_of = bounds["lo"] + (bounds["hi"] - bounds["lo"]) // 2
     return C.apply_changes(changes, F.lit(as_of).cast("timestamp"))
 
 
@@ -93,9 +93,14 @@ def catalog_change_records(spark: SparkSession, tables_dir: str, out_path: str |
     return appended.select("topic_part", "topic_offset", "record_key", "value")
 
 
-def catalog_change_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored records of the change feed, read back into typed changes for the search indexer."""
-    return C.decode_change_records(catalog_change_records(spark, tables_dir))
+def catalog_change_decode(spark: SparkSession, tables_dir: str, outcomes_path: str | None = None) -> DataFrame:
+    """The stored records of the change feed, read back into typed changes for the search indexer.
+
+    Records that can't be read are skipped. Their number is appended to the table at ``outcomes_path``, one row per topic partition.
+    """
+    records = catalog_change_records(spark, tables_dir)
+    append_run(C.decode_outcomes(records), outcomes_path or work_path(spark, "catalog-decode-outcomes"))
+    return C.decode_change_records(records)
 
 
 # Expected-result SQL (DuckDB, tables as views under their names) for the catalog jobs.

@@ -4,9 +4,9 @@ Each micro-batch validates its changes (rejects go to a quarantine with their
 field errors and are counted), folds accepted changes into the stored winning
 row of each touched content id, and writes the new rows as that batch's
 version. With the index enabled, each touched document's postings are
-replaced: the batch writes the document's full new postings, and readers only
-take postings from a document's latest version, so old terms stop matching.
-Field statistics are refreshed after every batch.
+replaced, so old terms stop matching, and field statistics are revised by the
+difference. No batch reads or writes more than its own documents and their
+share of the merging of earlier batches.
 """
 
 from __future__ import annotations
@@ -17,43 +17,28 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from inkline.operators import catalog as C
-from inkline.operators import text as X
 from inkline.operators.validate import validate_catalog_changes
-from inkline.streaming.state import (
-    BATCH_COLUMN,
-    file_stream,
-    last_snapshot,
-    read_batches,
-    schema_of,
-    read_state,
-    write_batch,
-    write_state,
-)
-# Micro-batches between full snapshots of the catalog rows.
-SNAPSHOT_EVERY = 20
+from inkline.session import materialize
+from inkline.streaming import document_index
+from inkline.streaming.state import BATCH_COLUMN, file_stream, read_batches, read_state, schema_of, write_batch, write_state
 
 ROWS_SCHEMA = schema_of(
     "content_id STRING, title STRING, description STRING, tags ARRAY<STRING>, "
     "updated_at_ms BIGINT, topic_offset BIGINT, record_ts TIMESTAMP"
 )
 OUTCOMES_SCHEMA = schema_of("topic_part INT, first_offset BIGINT, last_offset BIGINT, applied BIGINT, rejected BIGINT")
-POSTINGS_SCHEMA = schema_of("field STRING, term STRING, content_id STRING, tf BIGINT, dl BIGINT")
 
 
-def process_batch(
-    batch: DataFrame, batch_id: int, root: str, with_index: bool = False, snapshot_every: int = SNAPSHOT_EVERY
-) -> None:
+def process_batch(batch: DataFrame, batch_id: int, root: str, with_index: bool = False) -> None:
     """Apply one micro-batch of changes; the batch is read from its source once."""
     batch.persist()
     try:
-        _process_batch(batch, batch_id, root, with_index, snapshot_every)
+        _process_batch(batch, batch_id, root, with_index)
     finally:
         batch.unpersist()
 
 
-def _process_batch(
-    batch: DataFrame, batch_id: int, root: str, with_index: bool = False, snapshot_every: int = SNAPSHOT_EVERY
-) -> None:
+def _process_batch(batch: DataFrame, batch_id: int, root: str, with_index: bool) -> None:
     spark = batch.sparkSession
     checked = validate_catalog_changes(batch)
     rejected = checked.where(~F.col("valid"))
@@ -72,17 +57,12 @@ def _process_batch(
     stored = read_state(spark, f"{root}/rows", ROWS_SCHEMA, ["content_id"], before=batch_id).select(
         *ROWS_SCHEMA.fieldNames()
     )
-    snapshot = batch_id > 0 and batch_id % snapshot_every == 0
     touched_ids = accepted.select("content_id").distinct()
-    carried = stored if snapshot else stored.join(touched_ids, "content_id", "left_semi")
-    winners = C.latest_rows(carried.unionByName(accepted.select(*ROWS_SCHEMA.fieldNames())))
-    write_state(winners.select(*ROWS_SCHEMA.fieldNames()), f"{root}/rows", batch_id, snapshot)
+    carried = stored.join(touched_ids, "content_id", "left_semi")
+    winners = materialize(C.latest_rows(carried.unionByName(accepted.select(*ROWS_SCHEMA.fieldNames()))).select(*ROWS_SCHEMA.fieldNames()))
+    write_state(winners, f"{root}/rows", batch_id, ["content_id"])
     if with_index:
-        # Postings are written for the documents this batch wrote: the touched
-        # ones, or every document in a snapshot batch.
-        written = spark.read.parquet(f"{root}/rows/{BATCH_COLUMN}={int(batch_id)}")
-        write_batch(X.postings(C.present(written)), f"{root}/postings", batch_id)
-        write_batch(X.field_stats(read_catalog(spark, root)), f"{root}/field_stats", batch_id)
+        document_index.update(C.present(winners), f"{root}/index", batch_id)
 
 
 def read_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -101,15 +81,11 @@ def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def read_postings(spark: SparkSession, root: str) -> DataFrame:
     """Postings of every document's latest version only."""
-    versions = read_rows(spark, root).select("content_id", BATCH_COLUMN)
-    postings = read_batches(spark, f"{root}/postings", POSTINGS_SCHEMA)
-    snapshot = last_snapshot(spark, f"{root}/rows")
-    if snapshot is not None:
-        postings = postings.where(F.col(BATCH_COLUMN) >= snapshot)
-    return (
-        postings.join(versions, ["content_id", BATCH_COLUMN], "left_semi")
-        .select(*POSTINGS_SCHEMA.fieldNames())
-    )
+    return document_index.read_postings(spark, f"{root}/index")
+
+
+def read_field_stats(spark: SparkSession, root: str) -> DataFrame:
+    return document_index.read_field_stats(spark, f"{root}/index")
 
 
 def start(
@@ -119,11 +95,10 @@ def start(
     with_index: bool = False,
     max_files_per_trigger: int | None = None,
     schema: StructType | None = None,
-    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     stream = file_stream(spark, source_path, max_files_per_trigger, schema)
     return (
-        stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, root, with_index, snapshot_every))
+        stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, root, with_index))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()

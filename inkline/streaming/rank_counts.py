@@ -22,23 +22,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from inkline.operators import ranking as R
-from inkline.streaming.state import (
-    file_stream,
-    latest_per_key,
-    read_batches,
-    read_state,
-    schema_of,
-    write_batch,
-    write_state,
-)
+from inkline.streaming.state import file_stream, read_state, schema_of, write_state
 
 COUNTS_SCHEMA = schema_of(
     "window_sec INT, window_end_ms BIGINT, content_id STRING, cnt BIGINT, last_write_ms BIGINT"
 )
 MAX_SEEN_SCHEMA = schema_of("topic_part INT, max_seen_ms BIGINT")
-COUNT_KEYS = ["window_sec", "window_end_ms", "content_id"]
-# Micro-batches between full snapshots of the counts table.
-SNAPSHOT_EVERY = 20
+# Files are sorted by time first, so that a batch opens only the parts that hold its windows.
+COUNT_KEYS = ["window_end_ms", "window_sec", "content_id"]
 # What counting needs of a topic record.
 RECORD_COLUMNS = ["record_key", "record_ts", "topic_part", "topic_offset"]
 
@@ -48,13 +39,12 @@ def process_batch(
     batch_id: int,
     state_root: str,
     sizes: Sequence[int] = R.DEFAULT_SIZES,
-    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> None:
     """Fold one micro-batch into the counts table; the batch is read from its source once."""
     batch = batch.select(*RECORD_COLUMNS)
     batch.persist()
     try:
-        _process_batch(batch, batch_id, state_root, sizes, snapshot_every)
+        _process_batch(batch, batch_id, state_root, sizes)
     finally:
         batch.unpersist()
 
@@ -64,16 +54,11 @@ def _process_batch(
     batch_id: int,
     state_root: str,
     sizes: Sequence[int] = R.DEFAULT_SIZES,
-    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> None:
     """Fold one micro-batch of topic records into the counts table under ``state_root``.
 
-    Every ``snapshot_every`` batches the batch rewrites the open rows in full,
-    so readers never go back further than the last snapshot, and retires
-    closed windows to an append-only table: those that every topic partition
-    seen so far has passed. A partition that appears later may still count
-    records of such a window. Its retired counts are then taken up again, and
-    the version of the latest batch holds.
+    Stored counts are read only for the span of time that the batch's records cover, so a batch costs the
+    same however long the stream has run.
     """
     spark = batch.sparkSession
     prior_max = read_state(spark, f"{state_root}/max_seen", MAX_SEEN_SCHEMA, ["topic_part"], before=batch_id).select(
@@ -82,14 +67,11 @@ def _process_batch(
     records = R.keyed_records(batch)
     marked = R.mark_late(records, sizes, prior_max=prior_max)
     delta = R.aggregate_counts(marked.where(~F.col("late")))
-    stored = read_state(spark, f"{state_root}/counts", COUNTS_SCHEMA, COUNT_KEYS, before=batch_id)
-    final = read_batches(spark, f"{state_root}/final", COUNTS_SCHEMA, before=batch_id)
-    touched = delta.select(*COUNT_KEYS)
-    versions = _latest(stored, final.join(touched, COUNT_KEYS, "left_semi"))
-    snapshot = batch_id > 0 and batch_id % snapshot_every == 0
-    carried = versions if snapshot else versions.join(touched, COUNT_KEYS, "left_semi")
+    first, last = batch.agg(F.unix_millis(F.min("record_ts")), F.unix_millis(F.max("record_ts"))).first()
+    covered = F.col("window_end_ms").between(first or 0, (last or 0) + 1000 * max(sizes))
+    stored = read_state(spark, f"{state_root}/counts", COUNTS_SCHEMA, COUNT_KEYS, before=batch_id).where(covered)
     revised = (
-        delta.unionByName(carried)
+        delta.unionByName(stored.join(delta.select(*COUNT_KEYS), COUNT_KEYS, "left_semi").select(*delta.columns))
         .groupBy(*COUNT_KEYS)
         .agg(F.sum("cnt").cast("bigint").alias("cnt"), F.max("last_write_ms").alias("last_write_ms"))
     )
@@ -100,21 +82,8 @@ def _process_batch(
         .groupBy("topic_part")
         .agg(F.max("max_seen_ms").alias("max_seen_ms"))
     )
-    if snapshot:
-        # The time that every partition has reached (a few rows).
-        horizon = seen.agg(F.min("max_seen_ms")).first()[0]
-        if horizon is not None:
-            closed = F.col("window_end_ms") <= F.lit(int(horizon))
-            write_batch(revised.where(closed), f"{state_root}/final", batch_id)
-            revised = revised.where(~closed)
-    write_state(revised, f"{state_root}/counts", batch_id, snapshot)
-    # Every version holds all partitions, so each one is a snapshot.
-    write_state(seen, f"{state_root}/max_seen", batch_id, snapshot=True)
-
-
-def _latest(open_rows: DataFrame, final_rows: DataFrame) -> DataFrame:
-    """Open and retired rows as one table; of a window that has both, the version of the latest batch."""
-    return latest_per_key(open_rows.unionByName(final_rows), COUNT_KEYS).select(*COUNTS_SCHEMA.fieldNames())
+    write_state(revised, f"{state_root}/counts", batch_id, COUNT_KEYS)
+    write_state(seen, f"{state_root}/max_seen", batch_id, ["topic_part"])
 
 
 def start(
@@ -124,12 +93,11 @@ def start(
     sizes: Sequence[int] = R.DEFAULT_SIZES,
     max_files_per_trigger: int | None = None,
     schema: StructType | None = None,
-    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Start the counting stream over a folder of topic record files; runs until input is drained."""
     stream = file_stream(spark, source_path, max_files_per_trigger, schema)
     return (
-        stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, state_root, sizes, snapshot_every))
+        stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, state_root, sizes))
         .option("checkpointLocation", f"{state_root}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -137,9 +105,8 @@ def start(
 
 
 def read_counts(spark: SparkSession, state_root: str) -> DataFrame:
-    """The counts table as the stream leaves it: retired final rows and the latest version of open rows."""
-    open_rows = read_state(spark, f"{state_root}/counts", COUNTS_SCHEMA, COUNT_KEYS)
-    return _latest(open_rows, read_batches(spark, f"{state_root}/final", COUNTS_SCHEMA))
+    """The counts table as the stream leaves it."""
+    return read_state(spark, f"{state_root}/counts", COUNTS_SCHEMA, COUNT_KEYS).select(*COUNTS_SCHEMA.fieldNames())
 
 
 def run(spark: SparkSession, source_path: str, state_root: str, **kw) -> DataFrame:

@@ -3,7 +3,8 @@
 Each micro-batch writes its rows to its own ``batch_id=N`` folder, replacing
 that folder if the batch is replayed after a failure, and computes only from
 folders of earlier batches. Readers take, per key, the row of the greatest
-batch id. A replayed batch therefore rewrites exactly what it wrote before,
+batch id. What a batch writes and reads follows its own size, not the table's:
+earlier folders are merged as they add up. A replayed batch therefore rewrites exactly what it wrote before,
 and a restart neither loses nor double-counts input.
 """
 
@@ -41,34 +42,51 @@ def read_batches(spark: SparkSession, path: str, schema: StructType, before: int
     return df
 
 
-def _snapshots_path(path: str) -> str:
-    return f"{path}-snapshots"
+def live_batches(last: int) -> list[int]:
+    """The batches whose folders hold the whole state after batch ``last``, newest first: one for each set bit of their number.
 
+    A batch takes in the folders of the batches just before it as a carry takes in the lower digits of a binary number. So each row is rewritten
+    a few times only, however long the stream runs, and readers open few folders.
+    """
+    count, found = last + 1, []
+    while count > 0:
+        found.append(count - 1)
+        count &= count - 1
+    return found
 
-def last_snapshot(spark: SparkSession, path: str, before: int | None = None) -> int | None:
-    """Batch id of the latest full snapshot written before ``before`` (a tiny marker table)."""
-    markers = read_batches(spark, _snapshots_path(path), StructType([T.StructField("snapshot", T.LongType())]), before)
-    row = markers.agg(F.max(BATCH_COLUMN)).first()
-    return None if row is None or row[0] is None else int(row[0])
 
+def last_batch(spark: SparkSession, path: str, schema: StructType) -> int:
+    """The latest batch with rows at ``path``, or -1. An empty one changed nothing."""
+    row = read_batches(spark, path, schema).agg(F.max(BATCH_COLUMN)).first()
+    return -1 if row[0] is None else int(row[0])
 
-def read_state(
-    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], before: int | None = None
-) -> DataFrame:
-    """Latest row per key, reading only versions since the last full snapshot."""
-    df = read_batches(spark, path, schema, before)
-    snapshot = last_snapshot(spark, path, before)
-    if snapshot is not None:
-        df = df.where(F.col(BATCH_COLUMN) >= snapshot)
-    return latest_per_key(df, keys)
-
-
-def write_state(df: DataFrame, path: str, batch_id: int, snapshot: bool = False) -> None:
-    """Write a batch's version; a snapshot version holds every key and is marked as such."""
-    write_batch(df, path, batch_id)
-    if snapshot:
-        marker = df.sparkSession.createDataFrame([(int(batch_id),)], "snapshot bigint")
-        write_batch(marker, _snapshots_path(path), batch_id)
+
+def read_live(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """Rows of the folders that hold the state (as it was before batch ``before``), with ``batch_id``."""
+    last = last_batch(spark, path, schema) if before is None else before - 1
+    return read_batches(spark, path, schema).where(F.col(BATCH_COLUMN).isin(live_batches(last)))
+
+
+def read_state(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """Latest row per key. A filter on keys reaches the files."""
+    return latest_per_key(read_live(spark, path, schema, before), keys)
+
+
+def taken_in(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame | None:
+    """Rows of the earlier folders that the one of ``batch_id`` replaces, with ``batch_id``; None if it replaces none."""
+    taken = sorted(set(live_batches(batch_id - 1)) - set(live_batches(batch_id)))
+    return read_batches(spark, path, schema).where(F.col(BATCH_COLUMN).isin(taken)) if taken else None
+
+
+def write_state(df: DataFrame, path: str, batch_id: int, keys: Sequence[str]) -> None:
+    """Write the rows that a batch changed, with the rows of the folders that it takes in, sorted by ``keys``.
+
+    Batches count up from 0 without gaps.
+    """
+    earlier = taken_in(df.sparkSession, path, df.schema, batch_id)
+    if earlier is not None:
+        df = latest_per_key(earlier.unionByName(df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))), keys).drop(BATCH_COLUMN)
+    write_batch(df.sortWithinPartitions(*keys), path, batch_id)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

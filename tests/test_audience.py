@@ -53,3 +53,12 @@ def test_panels_equal_the_single_jobs(spark, tiny):
     shown = {r.eval_ts: r.value for r in panels.where("panel = 'search_p95'").collect()}
     assert shown == quantile
     assert all(set(r.labels) == {"instance", "job"} for r in panels.where("panel = 'rank_updates'").collect())
+
+
+def test_days_are_utc_in_any_session(spark, tiny):
+    expected = rows(audience.archived_events(spark, tiny), "event_id", "day")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        assert rows(audience.archived_events(spark, tiny), "event_id", "day") == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -65,22 +65,25 @@ def test_change_records_fill_defaults(spark):
     assert "w-3" not in recs
 
 
-@pytest.mark.parametrize("snapshot_every", [1, 20])
-def test_streamed_catalog_equals_batch_across_restart(spark, small, tmp_path, snapshot_every):
+@pytest.mark.parametrize("early", [1, 3])
+def test_streamed_catalog_equals_batch_across_restart(spark, small, tmp_path, early):
     src = str(tmp_path / "feed")
     all_changes = spark.read.parquet(f"{small}/catalog_changes.parquet")
     cut = all_changes.approxQuantile("topic_offset", [0.5], 0.0)[0]
-    all_changes.where(F.col("topic_offset") <= cut).coalesce(1).write.parquet(f"{src}/part=0")
+    for part in range(early):
+        first = all_changes.where((F.col("topic_offset") <= cut) & (F.col("topic_offset") % early == part))
+        first.coalesce(1).write.parquet(f"{src}/part={part}")
     root = str(tmp_path / "state")
     schema = all_changes.schema
-    catalog_feed.run(spark, src, root, with_index=True, schema=schema, snapshot_every=snapshot_every)
-    all_changes.where(F.col("topic_offset") > cut).coalesce(1).write.parquet(f"{src}/part=1")
-    catalog_feed.run(spark, src, root, with_index=True, schema=schema, snapshot_every=snapshot_every)
+    catalog_feed.run(spark, src, root, with_index=True, schema=schema, max_files_per_trigger=1)
+    all_changes.where(F.col("topic_offset") > cut).coalesce(1).write.parquet(f"{src}/part={early}")
+    catalog_feed.run(spark, src, root, with_index=True, schema=schema, max_files_per_trigger=1)
     expected = jobs.current_catalog(spark, small)
     assert rows(catalog_feed.read_catalog(spark, root)) == rows(expected)
-    from inkline.operators.text import postings
+    from inkline.operators.text import field_stats, postings
 
     assert rows(catalog_feed.read_postings(spark, root)) == rows(postings(expected))
+    assert rows(catalog_feed.read_field_stats(spark, root)) == rows(field_stats(expected))
     assert os.path.isdir(f"{root}/quarantine")
 
 
@@ -94,3 +97,10 @@ def test_replayed_batch_is_idempotent(spark, tmp_path):
     assert rows(catalog_feed.read_catalog(spark, root), "content_id", "title") == [("w-1", "blue gear")]
     terms = rows(catalog_feed.read_postings(spark, root), "term")
     assert terms == [("blue",), ("gear",)]
+
+
+def test_unreadable_change_records_are_counted_and_skipped(spark):
+    values = ['{"id": "w-1", "title": "T"}', '{"id": 5}', "[1]", "{", None, '{"id": "w-2"}']
+    records = spark.createDataFrame([(0, i, "k", v) for i, v in enumerate(values)], "topic_part int, topic_offset bigint, record_key string, value string")
+    assert rows(C.decode_change_records(records), "content_id") == [("w-1",), ("w-2",)]
+    assert rows(C.decode_outcomes(records)) == [(0, 2, 4)]

@@ -57,9 +57,35 @@ def test_alert_runs_fire_after_their_hold(spark):
     assert states[0].state == "pending"
     fired = [s for s in states if s.state == "firing"]
     assert fired and (fired[0].eval_ts - states[0].eval_ts).total_seconds() == 60
-    # A condition holding from the first evaluation time holds at every evaluation time so far.
+    # A condition that holds from the first evaluation time on is pending for its full duration too.
     early = samples(spark, [("resilience4j_circuitbreaker_state", {"state": "open"}, 5 * i, 1.0) for i in range(0, 60)])
-    first = M.alert_states(early, M.grid_of(early)).orderBy("eval_ts").first()
-    assert first.state == "firing"
+    found = M.alert_states(early, M.grid_of(early)).orderBy("eval_ts").collect()
+    assert [r.state for r in found[:4]] == ["pending", "pending", "firing", "firing"]
     episodes = M.alert_episodes(M.alert_states(df, grid), grid).collect()
     assert len(episodes) == 1 and episodes[0].fired_at == fired[0].eval_ts
+
+
+def test_every_alert_rule_has_its_value_and_duration(spark):
+    """Steady counters for 15 minutes: one of ten requests fails, 2 rejections a second, every search takes 0.4 to 0.5 s."""
+    items = []
+    for i in range(181):
+        for status, per_s in (("200", 9.0), ("503", 1.0)):
+            items.append((M.REQUESTS_COUNT, {"instance": "a:8080", "status": status}, 5 * i, 5 * i * per_s))
+        items.append((M.RATELIMIT_REJECTED, {"route": "rank"}, 5 * i, 10.0 * i))
+        for le, per_s in (("0.4", 0.0), ("0.5", 4.0), ("+Inf", 4.0)):
+            items.append((M.REQUESTS_BUCKET, {"uri": "/search", "le": le}, 5 * i, 5 * i * per_s))
+        for name, value in (("rank", 1.0), ("search", 1.0)):
+            items.append((M.BREAKER_STATE, {"name": name, "state": "open"}, 5 * i, value))
+            items.append((M.BREAKER_STATE, {"name": name, "state": "closed"}, 5 * i, 1.0))
+    df = samples(spark, items)
+    by_alert = {}
+    for r in M.alert_states(df).orderBy("eval_ts").collect():
+        by_alert.setdefault(r.alert, []).append(r)
+    # An error ratio is a rate over a rate; the quantile lies 95 % into the bucket from 0.4 to 0.5.
+    values = {"GatewayHighErrorRate": (0.1, 300), "RateLimitRejectionsHigh": (2.0, 60), "SearchLatencyP95High": (0.495, 300), "CircuitBreakerOpen": (2.0, 60)}
+    assert by_alert.keys() == values.keys()
+    for alert, (value, hold) in values.items():
+        found = by_alert[alert]
+        assert abs(found[-1].value - value) < 1e-9, alert
+        fired = [r.eval_ts for r in found if r.state == "firing"]
+        assert (fired[0] - found[0].eval_ts).total_seconds() == hold, alert

@@ -62,7 +62,7 @@ def test_a_partition_that_appears_late_keeps_one_row_per_key(spark, tmp_path):
         return spark.createDataFrame([("w-1", dt.datetime(2026, 3, 2, 0, 0, second), part, offset)], "record_key string, record_ts timestamp, topic_part int, topic_offset bigint")
 
     for number, rows in enumerate((batch(0, 1, 5), batch(0, 2, 45), batch(1, 1, 6))):
-        rank_counts.process_batch(rows, number, str(tmp_path), sizes=[10], snapshot_every=1)
+        rank_counts.process_batch(rows, number, str(tmp_path), sizes=[10])
     counts = {(r.window_end_ms % 60000, r.content_id): r.cnt for r in rank_counts.read_counts(spark, str(tmp_path)).collect()}
     assert rank_counts.read_counts(spark, str(tmp_path)).count() == 2
     assert counts == {(10000, "w-1"): 2, (50000, "w-1"): 1}
