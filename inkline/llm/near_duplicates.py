@@ -10,9 +10,12 @@ similar sets share one of their rarest shingles. Every link is confirmed on the
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
+from operator import and_
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +32,11 @@ TREES = 20
 FIRST_LEVEL = 3
 LEVELS = 10
 SMALL_NODE = 8
-# Common shingles are known from so many texts, and at most so many of them. They only order the exact search: any order finds the same pairs.
-ORDER_TEXTS = 2_000
-ORDER_SHINGLES = 100_000
+# Shingles are counted in so many cells, one byte each once counted, in slices of so many. The counts only order the exact search: any order finds the same pairs.
+COUNT_CELLS = 1 << 22
+SLICE_CELLS = 1 << 12
+# Copies of one text are dealt with in so many parts.
+COPY_PARTS = 64
 # Texts with one rare shingle are compared in blocks of about so many.
 BLOCK_TEXTS = 500
 # Up to so many keys or shingles are sent to every executor (some 50 MB), so that what they choose from need not be shuffled.
@@ -71,7 +76,7 @@ def shingle_sets(docs: DataFrame, size: int, columns: str, trees: int = TREES) -
             sets = [shingles(text, size) for text in texts]
             made = {
                 "n_shingles": lambda s: len(s),
-                "set_hash": lambda s: int(mix(s * np.uint64(3)).sum().view(np.int64)) if len(s) else None,
+                "set_hash": lambda s: mix(s * np.uint64(3)).sum().tobytes() + mix(s * np.uint64(5)).sum().tobytes() if len(s) else None,
                 "paths": lambda s: paths(s, trees, LEVELS).view(np.int64).ravel() if len(s) else None,
                 "shingles": lambda s: s.view(np.int64),
             }
@@ -118,30 +123,48 @@ def chosen(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return rows.join(F.broadcast(values) if values.count() <= BROADCAST_ROWS else values, column, "left_semi")
 
 
-def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """Shingles that several of up to ``ORDER_TEXTS`` texts have, the most common last."""
-    some = chosen(docs, docs.select("key").orderBy(F.xxhash64("key"), "key").limit(ORDER_TEXTS), "key")
-    each = shingle_sets(some, size, "shingles array<bigint>").select(F.explode("shingles").alias("shingle"))
-    counted = each.groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(ORDER_SHINGLES)
-    return counted.toPandas()["shingle"].to_numpy(np.int64)[::-1].copy()
+def cells(found: np.ndarray) -> np.ndarray:
+    """The counting cell of each shingle."""
+    return (mix(found.view(np.uint64) + np.uint64(7)) % np.uint64(COUNT_CELLS)).astype(np.int64)
 
 
-def rarest_shingles(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
+def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
+    """How common the shingles of each cell are among all ``docs``, on a scale of one byte that rises with the logarithm."""
+    read = docs.select(F.coalesce("text", F.lit("")))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNT_CELLS, np.int64)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                counts[cells(shingles(text, size))] += 1  # a text's shingles are distinct; those in one cell count once
+        held = np.flatnonzero(counts)
+        for start in range(0, len(held), 100_000):
+            part = held[start : start + 100_000]
+            yield pa.RecordBatch.from_pydict({"cell": pa.array(part.astype(np.int32)), "n": pa.array(counts[part])})
+
+    def scale(table: pa.Table) -> pa.Table:
+        slot, levels = table["slot"][0].as_py(), np.zeros(SLICE_CELLS, np.uint8)
+        levels[table["cell"].to_numpy() % SLICE_CELLS] = np.minimum(255, 8 * np.log2(table["n"].to_numpy()) + 1)
+        return pa.table({"slot": pa.array([slot], pa.int32()), "levels": pa.array([levels.tobytes()])})
+
+    counted = read.mapInArrow(count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+    slices = counted.withColumn("slot", F.expr(f"cast(cell div {SLICE_CELLS} as int)")).groupBy("slot").applyInArrow(scale, "slot int, levels binary")
+    frequencies = np.zeros((COUNT_CELLS // SLICE_CELLS, SLICE_CELLS), np.uint8)
+    for row in slices.collect():  # COUNT_CELLS bytes at most
+        frequencies[row.slot] = np.frombuffer(row.levels, np.uint8)
+    return frequencies.ravel()
+
+
+def rarest_shingles(docs: DataFrame, size: int, percent: int, frequencies: np.ndarray) -> DataFrame:
     """``key``, ``n`` and the ``rarest`` shingles of each set, in one order for all.
 
     There are so many that a set without any of them is not similar enough: it lacks more than the share that may differ.
     """
-    order = np.argsort(common)
-    known = common[order]
 
     def make():
         def rarest(found: np.ndarray) -> np.ndarray:
-            found = found.view(np.int64)
-            rank = np.full(len(found), -1)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                rank = np.where(known[at] == found, order[at], -1)
-            return found[np.lexsort((found, rank))][: len(found) + 1 + (-percent * len(found) // 100)]
+            order = np.lexsort((found, frequencies[cells(found)]))
+            return found.view(np.int64)[order[: len(found) + 1 + (-percent * len(found) // 100)]]
 
         def describe(texts: list[str]) -> dict[str, list]:
             sets = [shingles(text, size) for text in texts]
@@ -157,7 +180,7 @@ def pairs_apart(docs: DataFrame, components: DataFrame, size: int, percent: int)
 
     Of the texts with one shingle, those outside its largest component are compared with all; others are linked already.
     """
-    sets = rarest_shingles(docs, size, percent, common_shingles(docs, size)).join(components.withColumnRenamed("node", "key"), "key", "left")
+    sets = rarest_shingles(docs, size, percent, shingle_frequencies(docs, size)).join(components.withColumnRenamed("node", "key"), "key", "left")
     sets = materialize(sets.withColumn("component", F.coalesce("component", "key")))
     each = sets.select("key", "n", "component", F.posexplode("rarest").alias("pos", "shingle"))
     shared = each.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
@@ -179,7 +202,9 @@ def pairs_apart(docs: DataFrame, components: DataFrame, size: int, percent: int)
     follow = F.least(F.col("l.n") - F.col("l.pos"), F.col("r.n") - F.col("r.pos"))
     apart = (F.col("l.component") != F.col("r.component")) & once
     same = (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.salt") == F.col("r.salt"))
-    likely = enough(F.least("l.n", "r.n"), F.col("l.n"), F.col("r.n"))
+    # So much must follow the first common shingle in both sets, and it. All common ones before one that fits do, too.
+    needed = F.lit(percent).cast("long") * (F.col("l.n") + F.col("r.n"))
+    likely = reduce(and_, [(100 + percent) * (F.col(f"{x}.n") - F.col(f"{x}.pos")).cast("long") >= needed for x in "lr"])
     met = l.join(r, same & apart & likely).select(F.col("l.key").alias("x"), F.col("r.key").alias("y"), F.col("l.n").alias("n"), F.col("r.n").alias("m"), follow.alias("follow"))
     # At the last common one among the rarest, all before it are counted.
     counted = met.groupBy("x", "y", "n", "m").agg(F.count("*").alias("shared"), F.min("follow").alias("follow"))
@@ -200,12 +225,14 @@ def confirm(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataF
 def group_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, trees: int = TREES) -> DataFrame:
     """For each ``key`` of ``docs``: its number of shingles, and ``component``, the smallest key it is linked with directly or not.
 
-    ``docs`` has a ``key`` without nulls or repetitions, and a ``text``. Equal sets are one set from the start. A
+    ``docs`` has a ``key`` without nulls or repetitions, and a ``text``. Equal sets, known by 128 bits, are one set from the start. A
     text without words is linked with nothing.
     """
-    described = materialize(shingle_sets(docs, size, "n_shingles bigint, set_hash bigint, paths array<bigint>", trees))
-    firsts = described.where("set_hash is not null").groupBy("set_hash").agg(F.min("key").alias("first"))
-    copies = described.select("key", "set_hash").join(firsts, "set_hash").where("key > first").select(F.col("key").alias("b"), F.col("first").alias("a"))
+    described = materialize(shingle_sets(docs, size, "n_shingles bigint, set_hash binary, paths array<bigint>", trees))
+    copied = described.where("set_hash is not null").select("key", "set_hash", F.pmod(F.xxhash64("key"), F.lit(COPY_PARTS)).alias("part"))
+    parts = copied.groupBy("set_hash", "part").agg(F.min("key").alias("least"))
+    firsts = parts.groupBy("set_hash").agg(F.min("least").alias("first"))
+    copies = copied.join(parts.join(firsts, "set_hash").drop("least"), ["set_hash", "part"]).where("key > first").select(F.col("key").alias("b"), F.col("first").alias("a"))
     copies = materialize(copies)
     distinct = described.where("set_hash is not null").select("key", "paths").join(copies.select(F.col("b").alias("key")), "key", "left_anti")
     pairs, crowded = candidate_pairs(distinct, trees)
