@@ -200,14 +200,24 @@ def search_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.sort_hits(hits, requests, docs)
 
 
+def _pages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Documents, requests, and each request's page. Every distinct question is answered once."""
+    docs, requests, post, stats = _searchable(spark, tables_dir)
+    questions, asks = S.ask_once(requests)
+    hits = S.filter_by_tags(S.score(questions, post, stats), questions, docs)
+    return docs, requests, S.pages(hits, questions, asks, requests, docs)
+
+
 def search_page(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs, requests, hits = _filtered(spark, tables_dir)
-    return S.page(S.sort_hits(hits, requests, docs), requests)
+    return _pages(spark, tables_dir)[2].select(*S.HIT_COLUMNS)
 
 
 def search_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, requests, hits = _filtered(spark, tables_dir)
-    return S.totals(hits, requests)
+    """Hits per request. They are counted for each distinct question, without scores."""
+    docs, requests, post, _ = _searchable(spark, tables_dir)
+    questions, asks = S.ask_once(requests)
+    hits = S.matches(questions, post).withColumn("score", F.lit(None).cast("double"))
+    return S.totals(S.filter_by_tags(hits, questions, docs), requests, asks)
 
 
 def search_query_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,19 +232,17 @@ def search_query_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_highlight(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs, requests, hits = _filtered(spark, tables_dir)
-    page_hits = S.page(S.sort_hits(hits, requests, docs), requests)
-    return S.highlights(page_hits, requests, docs)
+    docs, requests, pages = _pages(spark, tables_dir)
+    return S.highlights(pages, requests, docs)
 
 
 def search_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The search endpoint's answer for every request: page rows with total and highlights.
 
-    Hits are scored and ordered once; the total comes from the same window as
-    the ranks, and the (small) pages are materialized before highlighting.
+    The (small) pages are materialized before highlighting.
     """
-    docs, requests, hits = _filtered(spark, tables_dir)
-    pages = materialize(S.page(S.sort_hits(hits, requests, docs, with_total=True), requests))
+    docs, requests, pages = _pages(spark, tables_dir)
+    pages = materialize(pages)
     marks = S.highlights(pages, requests, docs)
     by_field = marks.groupBy("query_id", "content_id").agg(
         F.first(F.when(F.col("field") == "title", F.col("fragments")), ignorenulls=True).alias("title_highlight"),

@@ -4,6 +4,7 @@ import pytest
 
 from inkline.operators import search as S
 from inkline.operators import text as X
+from inkline.plans import search
 from tests.conftest import rows
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -153,3 +154,14 @@ def test_korean_search_matches_inflected_forms(spark):
     assert rows(hits, "content_id") == [("w-1",)]
     plain = S.score(reqs, X.postings(d), X.field_stats(d))
     assert plain.count() == 0
+
+
+def test_pages_equal_cutting_all_sorted_hits(spark, small):
+    """Questions are answered once and cut in parts; here every request sorts all of its own hits."""
+    docs, requests, hits = search._filtered(spark, small)
+    everything = S.sort_hits(hits, requests, docs).join(S.page_bounds(requests), "query_id")
+    counts = hits.groupBy("query_id").count().withColumnRenamed("count", "total")
+    expected = everything.where("rank > page_from AND rank <= page_to").join(counts, "query_id").select(*S.HIT_COLUMNS, "total")
+    assert rows(search._pages(spark, small)[2]) == rows(expected)
+    totals = {r.query_id: r.total for r in search.search_total(spark, small).collect()}
+    assert {k: n for k, n in totals.items() if n} == {r.query_id: r.total for r in counts.collect()}
