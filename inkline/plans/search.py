@@ -16,7 +16,7 @@ from inkline.functions.strings import is_blank, tokens
 from inkline.operators import search as S
 from inkline.operators import text as X
 from inkline.plans.catalog import CATALOG_TABLE_SQL, current_catalog
-from inkline.session import is_missing, materialize, work_path
+from inkline.session import is_missing, materialize, read_back, work_path
 from inkline.sources.tables import search_requests
 
 POSTINGS_SCHEMA = "field string, term string, content_id string, tf bigint, dl bigint"
@@ -200,10 +200,20 @@ def search_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.sort_hits(hits, requests, docs)
 
 
+def _asked_once(spark: SparkSession, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``ask_once``, written out: joins with these tables are planned by their true size."""
+    made = []
+    for rows in S.ask_once(requests):
+        path = work_path(spark, "questions")
+        rows.write.parquet(path)
+        made.append(read_back(rows, path))
+    return made[0], made[1]
+
+
 def _pages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Documents, requests, and each request's page. Every distinct question is answered once."""
     docs, requests, post, stats = _searchable(spark, tables_dir)
-    questions, asks = S.ask_once(requests)
+    questions, asks = _asked_once(spark, requests)
     hits = S.filter_by_tags(S.score(questions, post, stats), questions, docs)
     return docs, requests, S.pages(hits, questions, asks, requests, docs)
 
@@ -215,7 +225,7 @@ def search_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits per request. They are counted for each distinct question, without scores."""
     docs, requests, post, _ = _searchable(spark, tables_dir)
-    questions, asks = S.ask_once(requests)
+    questions, asks = _asked_once(spark, requests)
     hits = S.matches(questions, post).withColumn("score", F.lit(None).cast("double"))
     return S.totals(S.filter_by_tags(hits, questions, docs), requests, asks)
 
