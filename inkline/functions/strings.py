@@ -1,4 +1,4 @@
-"""Column expressions for text: blank checks, tokens and normalized forms."""
+"""Column expressions for text and numbers: blank checks, tokens, normalized forms, exact division and UTC days."""
 
 from __future__ import annotations
 
@@ -41,6 +41,11 @@ def code_points(col: Column | str) -> Column:
     return F.char_length(c)
 
 
+def utc_day(time: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(floor_div(F.unix_seconds(time), 86_400).cast("int"))
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact integer floor division of a long by a positive constant (no floating point)."""
     d = F.lit(int(divisor)).cast("bigint")

@@ -1,21 +1,21 @@
-"""What readers look at: archived events, daily charts and titles that share readers."""
+"""What readers look at: archived events, daily charts, reading time and titles that share readers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkline.functions.strings import floor_div
+from inkline.functions.strings import floor_div, utc_day
 
 ARCHIVE_COLUMNS = ["day", "event_id", "user_id", "content_id", "ts", "action", "session_id", "device_type", "referrer", "record_ts"]
+# Time span of one chunk of a session in the next-event scan.
+SESSION_CHUNK_MS = 3_600_000
 
 
 def archive_rows(valid_events: DataFrame) -> DataFrame:
     """Valid topic events in the archive's columns, each once. Redelivered copies agree in all of them."""
     props = [F.col(f"props.{name}").alias(name) for name in ("action", "session_id", "device_type", "referrer")]
-    # The UTC day, whatever the session's time zone.
-    day = F.date_from_unix_date(floor_div(F.unix_seconds("record_ts"), 86_400).cast("int")).alias("day")
-    return valid_events.select(day, "event_id", "user_id", "content_id", "ts", *props, "record_ts").distinct()
+    return valid_events.select(utc_day("record_ts").alias("day"), "event_id", "user_id", "content_id", "ts", *props, "record_ts").distinct()
 
 
 def daily_chart(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -34,6 +34,33 @@ def daily_chart(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def reading_times(events: DataFrame, chunk_ms: int = SESSION_CHUNK_MS) -> DataFrame:
+    """Events of sessions with ``reading_ms``, the time until the session's next event; 0 for its last one.
+
+    A session is cut into chunks of time, so that one shared by very many events is not sorted in one task.
+    The next event of a chunk's last one is the first of the session's next chunk.
+    """
+    known = events.where(F.col("session_id").isNotNull()).select(
+        "day", "session_id", "content_id", "ts", "record_ts", floor_div(F.col("ts"), chunk_ms).alias("chunk")
+    )
+    chunks = known.groupBy("session_id", "chunk").agg(F.min("ts").alias("first_ts"))
+    following = F.lead("first_ts").over(Window.partitionBy("session_id").orderBy("chunk"))
+    inside = Window.partitionBy("session_id", "chunk").orderBy("ts", "record_ts", "content_id")
+    timed = known.withColumn("next_ts", F.lead("ts").over(inside)).join(
+        chunks.select("session_id", "chunk", following.alias("next_chunk_ts")), ["session_id", "chunk"]
+    )
+    reading = F.coalesce("next_ts", "next_chunk_ts", "ts") - F.col("ts")
+    return timed.select("day", "content_id", "session_id", reading.alias("reading_ms"))
+
+
+def reading_time_chart(events: DataFrame) -> DataFrame:
+    """Reading time and sessions per day and content id, ranked by reading time within each day."""
+    by_session = reading_times(events).groupBy("day", "content_id", "session_id").agg(F.sum("reading_ms").alias("reading_ms"))
+    chart = by_session.groupBy("day", "content_id").agg(F.sum("reading_ms").alias("reading_ms"), F.count(F.lit(1)).alias("sessions"))
+    order = Window.partitionBy("day").orderBy(F.desc("reading_ms"), "content_id")
+    return chart.withColumn("reading_rank", F.row_number().over(order))
+
+
 def related_content(readers: DataFrame, n: int = 10) -> DataFrame:
     """For each content id the first ``n`` others by the share of readers they have in common.
 

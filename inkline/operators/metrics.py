@@ -377,3 +377,32 @@ def dashboard_panels(samples: DataFrame, grid: Grid | None = None) -> DataFrame:
         labels = F.col("group_labels") if "group_labels" in curve.columns else F.create_map().cast("map<string,string>")
         panels.append(curve.select(F.lit(name).alias("panel"), "eval_ts", labels.alias("labels"), F.col(curve.columns[-1]).alias("value")))
     return reduce(DataFrame.unionByName, panels)
+
+
+def incident_sources(samples: DataFrame, episodes: DataFrame, grid: Grid, range_s: int = ALERT_RANGE_S) -> DataFrame:
+    """Where the 5xx responses of each high-error incident came from: rates by instance and uri, during it and ``range_s`` before it.
+
+    ``episodes`` comes from ``alert_episodes``. An incident meets the rates by its evaluation times, so no ranges are joined.
+    """
+    start, last = F.unix_seconds("active_at"), F.coalesce(F.unix_seconds("resolved_at") - grid.step_s, F.lit(grid.hi_s).cast("bigint"))
+    during = F.transform(F.sequence(start, last, F.lit(grid.step_s).cast("bigint")), lambda t: F.struct(t.alias("t"), F.lit(True).alias("during")))
+    before = F.array(F.struct((start - range_s).alias("t"), F.lit(False).alias("during")))
+    times = episodes.where(F.col("alert") == "GatewayHighErrorRate").select("active_at", F.size(during).alias("n_times"), F.inline(F.concat(during, before)))
+    errors = select_series(samples, REQUESTS_COUNT, {"instance": ("=~", GATEWAY_INSTANCES), "status": ("=~", "5..")})
+
+    def name(key: str) -> Column:
+        return F.coalesce(F.try_element_at(F.filter("series", lambda e: e["key"] == key), F.lit(1))["value"], F.lit(""))
+
+    rates = series_rates(errors, range_s, grid).groupBy(F.col("eval_s").cast("bigint").alias("t"), name("instance").alias("instance"), name("uri").alias("uri"))
+    rates = rates.agg(F.sum(F.coalesce(F.nanvl("rate", F.lit(0.0)), F.lit(0.0))).alias("rate"))
+    held = F.coalesce(F.sum(F.when(F.col("during"), F.col("rate"))), F.lit(0.0))
+    earlier = F.coalesce(F.sum(F.when(~F.col("during"), F.col("rate"))), F.lit(0.0))
+    found = times.join(rates, "t").groupBy("active_at", "n_times", "instance", "uri").agg(held.alias("held"), earlier.alias("earlier"))
+    return found.where(F.col("held") > 0).select(
+        "active_at",
+        "instance",
+        "uri",
+        (F.col("held") / F.col("n_times")).alias("error_rate"),
+        F.when(start - range_s >= grid.lo_s, F.col("earlier")).alias("before_rate"),
+        (F.col("held") / F.sum("held").over(Window.partitionBy("active_at"))).alias("share"),
+    )

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkline.functions.strings import floor_div, trim_control
+from inkline.functions.strings import floor_div, trim_control, utc_day
 
 # Gateway routes, matched by path prefix (case-sensitive).
 ROUTES = ["ingest", "rank", "catalog", "search", "generator"]
@@ -34,6 +34,8 @@ INGEST_CLIENT_HEADERS = [
 SLOW_REQUEST_MS = 1000.0
 # Request latency histogram bounds in milliseconds.
 LATENCY_BOUNDS_MS = [10, 50, 100, 200, 500, 1000, 2000]
+# Latency objectives: path prefix, and the milliseconds under which the 95th percentile must stay.
+LATENCY_OBJECTIVES = {"rank": ("/rank/top", 200.0), "search": ("/search", 300.0)}
 # Circuit breaker: count-based window, minimum calls, thresholds, slow-call duration.
 BREAKER_WINDOW = 50
 BREAKER_MIN_CALLS = 10
@@ -243,3 +245,40 @@ def over_quota_clients(log: DataFrame, quotas: Mapping[str, tuple[int, int]] | N
         .where(F.col("requests") > F.col("rate"))
         .select("route", "client", "second", "requests", (F.col("requests") > F.col("burst")).alias("over_burst"))
     )
+
+
+def latency_objectives(log: DataFrame, objectives: Mapping[str, tuple[str, float]] = LATENCY_OBJECTIVES) -> DataFrame:
+    """Per objective and UTC day: requests, slow ones, the exact 95th percentile, the share of the error budget used, and the verdict.
+
+    One request in twenty may be slow. Requests are first counted by whole milliseconds, which shows where the
+    percentile lies; only the requests of that millisecond are then put in order.
+    """
+    matched = [(F.col("path").startswith(prefix), name, limit) for name, (prefix, limit) in objectives.items()]
+    timed = log.where(F.col("duration_ms").isNotNull()).select(
+        "request_id",
+        utc_day("ts").alias("day"),
+        F.coalesce(*[F.when(match, F.struct(F.lit(name).alias("name"), F.lit(limit).alias("limit"))) for match, name, limit in matched]).alias("o"),
+        "duration_ms",
+        F.round("duration_ms").alias("ms"),
+    )
+    requests = distinct_requests(timed.where(F.col("o").isNotNull())).select(F.col("o.name").alias("objective"), "o.limit", "day", "duration_ms", "ms")
+    key = ["objective", "day"]
+    counts = requests.groupBy(*key, "ms").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("duration_ms") >= F.col("limit")).alias("slow"), F.first("limit").alias("limit")
+    )
+    whole, upto = Window.partitionBy(*key), Window.partitionBy(*key).orderBy("ms")
+    counts = counts.select(
+        *key, "ms", "n", "limit", F.sum("n").over(upto).alias("reached"), F.sum("n").over(whole).alias("requests"), F.sum("slow").over(whole).alias("slow")
+    )
+    # The percentile is the value of this place among all durations in order, in whole numbers.
+    place = floor_div(F.col("requests") * 19 + 19, 20)
+    before = F.col("reached") - F.col("n")
+    holding = counts.where((F.col("reached") >= place) & (before < place)).select(*key, "ms", "limit", "requests", "slow", (place - before).alias("place"))
+    inside = requests.groupBy(*key, "ms", "duration_ms").agg(F.count(F.lit(1)).alias("n")).join(holding, [*key, "ms"])
+    inside = inside.withColumn("reached", F.sum("n").over(Window.partitionBy(*key).orderBy("duration_ms")))
+    return (
+        inside.where(F.col("reached") >= F.col("place"))
+        .groupBy(*key, "limit", "requests", "slow")
+        .agg(F.min("duration_ms").alias("p95_ms"))
+        .select(*key, "requests", "slow", "p95_ms", (F.col("slow") * 20 / F.col("requests")).alias("budget_used"), (F.col("p95_ms") < F.col("limit")).alias("met"))
+    )

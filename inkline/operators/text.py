@@ -153,19 +153,21 @@ def edge_ngrams(docs: DataFrame, min_len: int = 2, max_len: int = 20, tokenizer:
     )
 
 
-def synonym_table(spark) -> DataFrame:
-    """(member, term, group_id): every member maps to every member of its group, itself included."""
-    rows = [(m, t, gid) for gid, group in enumerate(SYNONYM_GROUPS, start=1) for m in group for t in group]
-    return spark.createDataFrame(rows, "member string, term string, group_id int")
+def synonym_table(spark, groups: Sequence[Sequence[str]] = SYNONYM_GROUPS) -> DataFrame:
+    """(member, term, group_id): every member maps to every member of its groups, itself included, each once."""
+    pairs: dict[tuple[str, str], int] = {}
+    for gid, group in enumerate(groups, start=1):
+        for pair in ((m, t) for m in group for t in group):
+            pairs.setdefault(pair, gid)
+    return spark.createDataFrame([(*pair, gid) for pair, gid in pairs.items()], "member string, term string, group_id int")
 
 
-def expand_synonyms(query_tokens: DataFrame, spark=None) -> DataFrame:
+def expand_synonyms(query_tokens: DataFrame, groups: Sequence[Sequence[str]] = SYNONYM_GROUPS) -> DataFrame:
     """Per query token: the token itself and, for a group member, every other member.
 
     The synonym table is a fixed configuration of a few entries, broadcast.
     """
-    spark = spark or query_tokens.sparkSession
-    syn = F.broadcast(synonym_table(spark))
+    syn = F.broadcast(synonym_table(query_tokens.sparkSession, groups))
     joined = query_tokens.join(syn, query_tokens["token"] == syn["member"], "left")
     return joined.select(
         *[query_tokens[c] for c in query_tokens.columns],

@@ -7,6 +7,8 @@ patterns, lengths, enumerations) are stricter and only audited.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def error_list(*checks: tuple[Column, str]) -> Column:
 
 
 def event_errors(
-    event_id: Column, content_id: Column, ts: Column, props_present: Column, action: Column
+    event_id: Column, content_id: Column, ts: Column, props_present: Column, action: Column, actions: Sequence[str] = ACCEPTED_ACTIONS
 ) -> Column:
     """Failed enforced event rules, in rule order."""
     return error_list(
@@ -36,7 +38,7 @@ def event_errors(
         (is_blank(content_id), "contentId"),
         (F.coalesce(ts, F.lit(0)) <= 0, "ts"),
         (~props_present, "props"),
-        (props_present & ~F.coalesce(action.isin(ACCEPTED_ACTIONS), F.lit(False)), "props.action"),
+        (props_present & ~F.coalesce(action.isin(*actions), F.lit(False)), "props.action"),
     )
 
 

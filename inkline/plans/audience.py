@@ -1,4 +1,4 @@
-"""Jobs on what readers look at: the event archive, the daily chart and related titles."""
+"""Jobs on what readers look at: the event archive, daily charts, reading time and related titles."""
 
 from __future__ import annotations
 
@@ -29,6 +29,11 @@ def daily_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.daily_chart(archived_events(spark, tables_dir), current_catalog(spark, tables_dir))
 
 
+def reading_time_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content ids per day by the time that readers spend on them, measured from one event of a session to the next."""
+    return A.reading_time_chart(materialize(archived_events(spark, tables_dir)))
+
+
 def related_content(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Readers of this also read: for every catalog title, the ``n`` titles that share most of its readers."""
     readers = archived_events(spark, tables_dir).where("user_id IS NOT NULL").select("content_id", "user_id").distinct()
@@ -60,6 +65,19 @@ SELECT day, content_id, title, views, likes, readers,
 FROM counted LEFT JOIN catalog USING (content_id)
 """
 
+READING_TIME_CHART_SQL = f"""
+WITH events AS ({EVENT_ARCHIVE_SQL}),
+timed AS (
+  SELECT day, content_id, session_id,
+         coalesce(lead(ts) OVER (PARTITION BY session_id ORDER BY ts, record_ts, content_id) - ts, 0) AS reading_ms
+  FROM events WHERE session_id IS NOT NULL
+),
+chart AS (
+  SELECT day, content_id, sum(reading_ms)::BIGINT AS reading_ms, count(DISTINCT session_id) AS sessions FROM timed GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY day ORDER BY reading_ms DESC, content_id)::INTEGER AS reading_rank FROM chart
+"""
+
 RELATED_CONTENT_SQL = f"""
 WITH events AS ({EVENT_ARCHIVE_SQL}), catalog AS ({CATALOG_TABLE_SQL}),
 readers AS (

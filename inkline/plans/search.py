@@ -241,6 +241,12 @@ def search_query_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def synonym_impact(spark: SparkSession, tables_dir: str, old=(), new=X.SYNONYM_GROUPS) -> DataFrame:
+    """Past searches that gain, lose or reorder hits under the synonym groups ``new`` instead of ``old``."""
+    docs, requests, postings, stats = _searchable(spark, tables_dir)
+    return S.synonym_impact(requests, docs, postings, stats, old, new)
+
+
 def search_highlight(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, requests, pages = _pages(spark, tables_dir)
     return S.highlights(pages, requests, docs)

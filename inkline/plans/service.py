@@ -94,8 +94,34 @@ def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.alert_episodes(M.alert_states(samples, grid), grid)
 
 
+def incident_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the errors of each high-error incident came from, by gateway instance and route, against the time before it."""
+    samples = metric_samples(spark, tables_dir)
+    grid = M.grid_of(samples)
+    return M.incident_sources(samples, M.alert_episodes(M.alert_states(samples, grid), grid), grid)
+
+
+def slo_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether ranking and search met their latency objectives on each day, and how much of the error budget was used."""
+    return Q.latency_objectives(request_log(spark, tables_dir))
+
+
 # Expected-result SQL (DuckDB, tables as views under their names) for the request-log jobs.
 
+SLO_REPORT_SQL = """
+WITH r AS (
+  SELECT DISTINCT request_id, ts::DATE AS day, duration_ms,
+         CASE WHEN starts_with(path, '/rank/top') THEN 'rank' WHEN starts_with(path, '/search') THEN 'search' END AS objective
+  FROM request_log WHERE duration_ms IS NOT NULL
+),
+d AS (
+  SELECT objective, day, count(*) AS requests, count(*) FILTER (WHERE duration_ms >= CASE objective WHEN 'rank' THEN 200 ELSE 300 END) AS slow,
+         list_sort(list(duration_ms))[(count(*) * 19 + 19) // 20] AS p95_ms
+  FROM r WHERE objective IS NOT NULL GROUP BY ALL
+)
+SELECT objective, day, requests, slow, p95_ms, slow * 20 / requests AS budget_used, slow * 20 <= requests AS met FROM d
+"""
+
 _ROUTE_SQL = " ".join(
     ["CASE"]
     + [f"WHEN path = '/{r}' OR starts_with(path, '/{r}/') THEN '{r}'" for r in ["ingest", "rank", "catalog", "search", "generator"]]

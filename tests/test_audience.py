@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from inkline.operators import audience as A
 from inkline.operators import catalog as C
 from inkline.plans import audience, catalog, service
 from inkline.streaming import event_archive
@@ -62,3 +63,11 @@ def test_days_are_utc_in_any_session(spark, tiny):
         assert rows(audience.archived_events(spark, tiny), "event_id", "day") == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_reading_times_add_up_across_chunks_of_a_session(spark, tiny):
+    events = audience.archived_events(spark, tiny).cache()
+    whole, cut = (A.reading_times(events, chunk_ms=ms) for ms in (10**12, 1000))
+    assert rows(cut) == rows(whole)
+    lengths = events.where("session_id IS NOT NULL").groupBy("session_id").agg((F.max("ts") - F.min("ts")).alias("ms"))
+    assert cut.agg(F.sum("reading_ms")).first()[0] == lengths.agg(F.sum("ms")).first()[0]

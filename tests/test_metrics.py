@@ -89,3 +89,27 @@ def test_every_alert_rule_has_its_value_and_duration(spark):
         assert abs(found[-1].value - value) < 1e-9, alert
         fired = [r.eval_ts for r in found if r.state == "firing"]
         assert (fired[0] - found[0].eval_ts).total_seconds() == hold, alert
+
+
+def test_incident_errors_by_source(spark):
+    items = []
+    for instance, uri, errors in [("a:8080", "/rank", 3.0), ("b:8080", "/rank", 1.0), ("b:8080", None, 1.0), ("c:9090", "/rank", 9.0)]:
+        for status in ("200", "500"):
+            labels = {"instance": instance, "status": status, **({"uri": uri} if uri else {})}
+            value = 0.0
+            for i in range(361):
+                # No errors in the first ten and the last ten minutes.
+                value += 5.0 if status == "200" else errors if 120 < i <= 240 else 0.0
+                items.append(("http_server_requests_seconds_count", labels, 5 * i, value))
+    df = samples(spark, items)
+    grid = M.grid_of(df)
+    episodes = M.alert_episodes(M.alert_states(df, grid), grid)
+    found = {(r.instance, r.uri): r for r in M.incident_sources(df, episodes, grid).collect()}
+    assert set(found) == {("a:8080", "/rank"), ("b:8080", "/rank"), ("b:8080", "")}
+    shares = [found[k].share for k in (("a:8080", "/rank"), ("b:8080", "/rank"), ("b:8080", ""))]
+    assert all(abs(a - b) < 1e-9 for a, b in zip(shares, (0.6, 0.2, 0.2)))
+    rates = M.counter_rate(df, M.REQUESTS_COUNT, {"instance": "a:8080", "status": "500"}, 300, (), grid).collect()
+    episode = episodes.first()
+    inside = [r.rate for r in rates if episode.active_at <= r.eval_ts < episode.resolved_at]
+    assert abs(found["a:8080", "/rank"].error_rate - sum(inside) / len(inside)) < 1e-9
+    assert all(r.before_rate == 0 for r in found.values())

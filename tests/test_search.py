@@ -165,3 +165,25 @@ def test_pages_equal_cutting_all_sorted_hits(spark, small):
     assert rows(search._pages(spark, small)[2]) == rows(expected)
     totals = {r.query_id: r.total for r in search.search_total(spark, small).collect()}
     assert {k: n for k, n in totals.items() if n} == {r.query_id: r.total for r in counts.collect()}
+
+
+def test_synonym_impact_equals_the_difference_of_both_answers(spark, tiny):
+    docs, post, stats = search.searchable_index(spark, tiny)
+    requests = spark.read.parquet(f"{tiny}/search_requests.parquet")
+    new = [["사랑", "학교"], ["학교", "love"]]
+    sides = []
+    for groups in (X.SYNONYM_GROUPS, new):
+        ranked = S.rank_by_score(S.filter_by_tags(S.score(requests, post, stats, synonyms=groups), requests, docs))
+        hits = {}
+        for r in ranked.collect():
+            hits.setdefault(r.query_id, {})[r.content_id] = r["rank"]
+        sides.append(hits)
+    expected = set()
+    for query in sides[0].keys() | sides[1].keys():
+        a, b = (side.get(query, {}) for side in sides)
+        pages = [sorted((rank, doc) for doc, rank in side.items() if rank <= 10) for side in (a, b)]
+        if a.keys() != b.keys() or pages[0] != pages[1]:
+            expected.add((query, len(a), len(b), len(b.keys() - a.keys()), len(a.keys() - b.keys()), pages[0] != pages[1]))
+    assert expected and {tuple(r) for r in search.synonym_impact(spark, tiny, X.SYNONYM_GROUPS, new).collect()} == expected
+    assert search.synonym_impact(spark, tiny, new, new).isEmpty()
+    assert search.synonym_impact(spark, tiny, (), ()).isEmpty()
