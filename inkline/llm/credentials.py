@@ -61,7 +61,7 @@ def url_parts(text: str) -> tuple[list[Span], list[Span], list[Span]]:
     """Users, passwords and endpoints of the URLs in a text. Without a password the whole URL is an endpoint."""
     users, passwords, endpoints = [], [], []
     for url in _URL.finditer(text):
-        if login := _LOGIN.search(text, *url.span()):
+        if login := _LOGIN.match(text, text.index("://", url.start()), url.end()):
             users += [("identifier", *login.span(1))] if login[1] else []
             passwords.append(("secret", *login.span(2)))
         endpoints.append(("endpoint", *(login.span(3) if login else url.span())))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,9 +96,11 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, id_col: st
                 found = [(a, b, label, 0, True) for a, b, label in _name_places(line)]
                 found += [(a, b, n.label, errors, False) for n in known for a, b, errors in n.matches(line)]
                 counts.append(len(words))
+                # A space stands before each word, so the spaces up to a place tell the word there.
+                spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 0x20) if found else np.empty(0, np.int64)
                 places.append(
                     [
-                        {"label": label, "start": (first := line.count(b" ", 0, a) - 1), "end": first + 1 + line.count(b" ", a, b), "errors": errors, "exact_name": exact}
+                        {"label": label, "start": int(np.searchsorted(spaces, a)) - 1, "end": int(np.searchsorted(spaces, b)), "errors": errors, "exact_name": exact}
                         for a, b, label, errors, exact in sorted(found)
                     ]
                 )

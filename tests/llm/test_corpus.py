@@ -156,6 +156,34 @@ def test_toxic_words_in_scripts_of_several_bytes(spark):
         assert scores[1] > 0.5 > scores[0]
 
 
+def test_word_ratios_equal_a_plain_version(spark):
+    pick = random.Random(5)
+    texts = [(kind, " ".join(pick.choice(WORDS[: 12 + 6 * (kind % 2)]) + pick.choice(("", "s")) for _ in range(12))) for kind in (0, 1, 0, 1, 2, 3) * 15]
+    told = toxicity.telling_beginnings(toxicity.count_beginnings(spark.createDataFrame(texts, "kind int, text string"))).collect()
+    assert told
+    for name, kinds in (("first", (0, 1)), ("final", (0, 1, 2, 3))):
+        counts = ({}, {})
+        for kind, text in texts:
+            for word in set(text.split()) if kind in kinds else ():
+                for size, beginning in [(0, word), *((n, word[:n]) for n in range(1, len(word) + 1))]:
+                    mine = counts[kind % 2].setdefault(size, {})
+                    mine[beginning] = mine.get(beginning, 0) + 1
+        expected = {}
+        for size, toxic in counts[1].items():
+            ordinary = counts[0][size]
+            for beginning in toxic:
+                n = [side.get(beginning, 0) for side in (ordinary, toxic)]
+                if n[1] <= toxicity.DISCOUNT:
+                    continue
+                all_n = [sum(side.values()) for side in (ordinary, toxic)]
+                freed = [sum(min(c, toxicity.DISCOUNT) for c in side.values()) for side in (ordinary, toxic)]
+                p = [(max(n[k] - toxicity.DISCOUNT, 0) + freed[k] * sum(n) / sum(all_n)) / all_n[k] for k in (0, 1)]
+                if np.log(p[1] / p[0]) >= toxicity.CLEAR:
+                    expected[size, beginning] = np.log(p[1] / p[0])
+        found = {(r["size"], r.beginning): r[name] for r in told if r[name] is not None}
+        assert found.keys() == expected.keys() and np.allclose([found[k] for k in expected], list(expected.values()))
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD)
     bench = spark.createDataFrame([(1, prose(2, 30))], "item_id bigint, text string")
@@ -210,9 +238,8 @@ def test_held_out_accuracy(spark, data_root):
     good = quality.quality_scores(spark, folder).join(labels, "doc_id").where("held_out AND quality IS NOT NULL").toPandas()
     assert (good["predicted"] == good["quality"]).mean() > 0.97
     toxic = toxicity.toxicity_scores(spark, folder).join(labels, "doc_id").where("held_out AND toxic IS NOT NULL").toPandas()
-    # This table has some 270 toxic texts in four languages to learn from; most stems of three languages stay unseen.
     ones = toxic["toxic"] == 1
-    assert toxic.loc[ones, "predicted"].mean() > 0.4
+    assert toxic.loc[ones, "predicted"].mean() > 0.9
     assert toxic.loc[~ones, "predicted"].mean() < 0.01
 
 
