@@ -134,9 +134,14 @@ def score_toxicity(
     Null and empty texts get the score of a text without evidence. Repeated rows give repeated rows.
     """
     kinds = [table.select("text", ((F.col("label") == 1).cast("int") + add).alias("kind")) for table, add in ((labelled, 0), (others, 2))]
-    told = telling_beginnings(count_beginnings(kinds[0].unionByName(kinds[1]))).collect()
+    return score_by_kinds(docs, kinds[0].unionByName(kinds[1]), others if calibration is None else calibration, id_col, text_col)
+
+
+def score_by_kinds(docs: DataFrame, labelled: DataFrame, calibration: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``score_toxicity`` for labelled texts in one table, with their ``kind`` as ``count_beginnings`` takes it."""
+    told = telling_beginnings(count_beginnings(labelled)).collect()
     first, final = ({(r["size"] == 0, r["beginning"]): r[name] for r in told if r[name] is not None} for name in ("first", "final"))
-    known = mean_ratios(others if calibration is None else calibration, first, "label").toPandas()
+    known = mean_ratios(calibration, first, "label").toPandas()
     slope, base = fit_logistic(known["ratio"].to_numpy(float), known["label"].to_numpy(float))
     score = 1 / (1 + F.exp(-(F.lit(slope) * F.col("ratio") + F.lit(base))))
     return mean_ratios(docs, final, id_col, text_col).select(id_col, score.alias("score"), F.col("ratio"))
@@ -162,8 +167,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     All of these are counted; up to ``CALIBRATION_TEXTS`` texts of one fifth calibrate.
     """
     docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
-    known = labelled_texts(docs, labels.where(fold("doc_id", 5) > 1), "toxic")
+    known = labelled_texts(docs, labels.where(fold("doc_id", 5) > 0), "toxic")
     others = labels.where((fold("doc_id", 5) == 1) & F.col("toxic").isNotNull())
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.lit(max(1, others.count())) < F.lit(1_000_000 * CALIBRATION_TEXTS)
-    scored = score_toxicity(docs, known, labelled_texts(docs, others, "toxic"), labelled_texts(docs, others.where(share), "toxic", "broadcast"))
+    kinds = known.select("text", ((F.col("label") == 1).cast("int") + F.when(F.col("fold") == 1, 2).otherwise(0)).alias("kind"))
+    scored = score_by_kinds(docs, kinds, labelled_texts(docs, others.where(share), "toxic", "broadcast"))
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "ratio")
