@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkline.functions.strings import floor_div, utc_day
+from inkline.operators.hits import in_cells
+from inkline.session import read_back, work_path
 
 ARCHIVE_COLUMNS = ["day", "event_id", "user_id", "content_id", "ts", "action", "session_id", "device_type", "referrer", "record_ts"]
 # Time span of one chunk of a session in the next-event scan.
 SESSION_CHUNK_MS = 3_600_000
+# At most about so many titles in a share, among which the related ones of a title are counted at once.
+SHARE_TITLES = 200_000
 
 
 def archive_rows(valid_events: DataFrame) -> DataFrame:
@@ -61,20 +70,64 @@ def reading_time_chart(events: DataFrame) -> DataFrame:
     return chart.withColumn("reading_rank", F.row_number().over(order))
 
 
+def _related_in_cell(n: int):
+    """For each title of a cell its ``n`` most similar ones among the documents of the cell."""
+
+    def related(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell = pa.Table.from_batches(batches)
+        docs = cell.filter(pc.is_valid(cell["content_id"]))
+        docs = docs.take(pc.sort_indices(docs["content_id"]))
+        ids, sizes = docs["content_id"].to_pylist(), pc.list_value_length(docs["users"]).to_numpy()
+        place = {content: i for i, content in enumerate(ids)}
+        # What each user read, side by side.
+        users = pc.list_flatten(docs["users"]).to_numpy()
+        order = np.argsort(users, kind="stable")
+        read = np.repeat(np.arange(len(ids)), sizes)[order]
+        users, starts, counts = np.unique(users[order], return_index=True, return_counts=True)
+        for batch in cell.filter(pc.is_valid(cell["title"])).select(["title", "users"]).to_batches(max_chunksize=1000):
+            made = []
+            for title, readers in zip(batch.column(0).to_pylist(), batch.column(1)):
+                readers = readers.values.to_numpy()
+                at = np.searchsorted(users, readers)
+                at = at[users[np.minimum(at, len(users) - 1)] == readers] if len(users) else at[:0]
+                ends = np.cumsum(counts[at])
+                if not len(at):
+                    continue
+                both = read[np.repeat(starts[at] - ends + counts[at], counts[at]) + np.arange(ends[-1])]
+                if len(both) * 8 < len(ids):
+                    others, shared = np.unique(both, return_counts=True)
+                else:
+                    shared = np.bincount(both, minlength=len(ids))
+                    others = np.flatnonzero(shared)
+                    shared = shared[others]
+                different = others != place.get(title, -1)
+                others, shared = others[different], shared[different]
+                similarity = shared / (len(readers) + sizes[others] - shared)
+                if len(others) > n:
+                    best = similarity >= np.partition(similarity, -n)[-n]
+                    others, shared, similarity = others[best], shared[best], similarity[best]
+                first = np.lexsort((others, -similarity))[:n]
+                made += [(title, ids[o], s, x) for o, s, x in zip(others[first].tolist(), shared[first].tolist(), similarity[first].tolist())]
+            if made:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*made)], ["content_id", "related_id", "shared", "similarity"])
+
+    return related
+
+
 def related_content(readers: DataFrame, n: int = 10) -> DataFrame:
     """For each content id the first ``n`` others by the share of readers they have in common.
 
-    ``readers`` has one row per ``content_id`` and ``user_id``. Each pair is counted once and then read in both directions.
+    ``readers`` has one row per ``content_id`` and ``user_id``. Titles meet in cells, where the readers they share are counted in
+    arrays, so pairs of titles make no rows. Users are known by a hash of 64 bits.
     """
-    sizes = readers.groupBy("content_id").agg(F.count(F.lit(1)).alias("size"))
-    left = readers.select("user_id", F.col("content_id").alias("a"))
-    right = readers.select("user_id", F.col("content_id").alias("b"))
-    pairs = left.join(right, "user_id").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
-    pairs = pairs.join(sizes.select(F.col("content_id").alias("a"), F.col("size").alias("size_a")), "a")
-    pairs = pairs.join(sizes.select(F.col("content_id").alias("b"), F.col("size").alias("size_b")), "b")
-    pairs = pairs.withColumn("similarity", F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared")))
-    ends = [F.struct(F.col(x).alias("content_id"), F.col(y).alias("related_id")) for x, y in ("ab", "ba")]
-    directed = pairs.select(F.inline(F.array(*ends)), "shared", "similarity")
+    docs = readers.groupBy("content_id").agg(F.collect_list(F.xxhash64("user_id")).alias("users"))
+    path = work_path(readers.sparkSession, "title-readers")
+    docs.write.parquet(path)
+    docs = read_back(docs, path)
+    titles = docs.select(F.col("content_id").alias("title"), "users")
+    found = in_cells(titles, docs, "title", docs.count(), SHARE_TITLES).applyInArrow(
+        _related_in_cell(n), "content_id string, related_id string, shared bigint, similarity double"
+    )
     order = Window.partitionBy("content_id").orderBy(F.desc("similarity"), "related_id")
-    ranked = directed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
     return ranked.select("content_id", "rank", "related_id", "shared", "similarity")

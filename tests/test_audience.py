@@ -71,3 +71,17 @@ def test_reading_times_add_up_across_chunks_of_a_session(spark, tiny):
     assert rows(cut) == rows(whole)
     lengths = events.where("session_id IS NOT NULL").groupBy("session_id").agg((F.max("ts") - F.min("ts")).alias("ms"))
     assert cut.agg(F.sum("reading_ms")).first()[0] == lengths.agg(F.sum("ms")).first()[0]
+
+
+def test_related_titles_do_not_depend_on_shares(spark, monkeypatch):
+    """Titles are compared share by share; here every title also meets all others in one."""
+    read = [(f"w-{title}", f"u-{user}") for user in range(40) for title in range(30) if (user * title + title) % 7 < 3]
+    readers = spark.createDataFrame(read, "content_id string, user_id string")
+    whole = rows(A.related_content(readers, 4))
+    monkeypatch.setattr(A, "SHARE_TITLES", 5)
+    by_title = {t: {u for other, u in read if other == t} for t, _ in read}
+    expected = []
+    for a, users in by_title.items():
+        found = sorted((-len(users & more) / len(users | more), b, len(users & more)) for b, more in by_title.items() if b != a and users & more)
+        expected += [(a, place, b, shared, -x) for place, (x, b, shared) in enumerate(found[:4], 1)]
+    assert whole == rows(A.related_content(readers, 4)) == sorted(expected)
