@@ -93,8 +93,13 @@ def _series_key() -> Column:
     return F.array_sort(F.map_entries(F.col("labels")))
 
 
+def _series_id() -> Column:
+    """128 bits of hash that stand for a series' labels, which are far longer than its samples."""
+    return F.struct(F.xxhash64(_series_key()).alias("a"), F.xxhash64(F.lit(1), _series_key()).alias("b"))
+
+
 def with_previous(samples: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
-    """Samples with the previous sample of their series (``prev_t``, ``prev_v``); duplicates dropped.
+    """Samples with the ``series_id`` and the previous sample of their series (``prev_t``, ``prev_v``); duplicates dropped.
 
     A series is cut into time chunks so no series is sorted in one task; the
     last sample of each chunk (a small table) links a chunk's first sample to
@@ -103,26 +108,27 @@ def with_previous(samples: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFra
     chunk_us = int(chunk_s) * 1_000_000
     s = samples.select(
         "metric",
-        _series_key().alias("series"),
+        _series_id().alias("series_id"),
         (F.unix_micros("ts") / 1e6).alias("t"),
         floor_div(F.unix_micros("ts"), chunk_us).alias("chunk"),
         "value",
-    ).dropDuplicates(["metric", "series", "t"])
-    last = s.groupBy("metric", "series", "chunk").agg(F.max_by(F.struct("t", "value"), "t").alias("last"))
-    chunk_order = Window.partitionBy("metric", "series").orderBy("chunk")
-    prev_chunk = last.select("metric", "series", "chunk", F.lag("last").over(chunk_order).alias("prev_last"))
-    inside = Window.partitionBy("metric", "series", "chunk").orderBy("t")
+    ).dropDuplicates(["metric", "series_id", "t"])
+    last = s.groupBy("metric", "series_id", "chunk").agg(F.max("t").alias("last_t"), F.max_by("value", "t").alias("last_v"))
+    chunk_order = Window.partitionBy("metric", "series_id").orderBy("chunk")
+    before = [F.lag(name).over(chunk_order).alias(f"chunk_{name}") for name in ("last_t", "last_v")]
+    prev_chunk = last.select("metric", "series_id", "chunk", *before)
+    inside = Window.partitionBy("metric", "series_id", "chunk").orderBy("t")
     return (
         s.withColumn("lag_t", F.lag("t").over(inside))
         .withColumn("lag_v", F.lag("value").over(inside))
-        .join(prev_chunk, ["metric", "series", "chunk"])
+        .join(prev_chunk, ["metric", "series_id", "chunk"])
         .select(
             "metric",
-            "series",
+            "series_id",
             "t",
             "value",
-            F.coalesce("lag_t", F.col("prev_last.t")).alias("prev_t"),
-            F.coalesce("lag_v", F.col("prev_last.value")).alias("prev_v"),
+            F.coalesce("lag_t", "chunk_last_t").alias("prev_t"),
+            F.coalesce("lag_v", "chunk_last_v").alias("prev_v"),
         )
     )
 
@@ -141,10 +147,11 @@ def fan_out(samples: DataFrame, range_s: int, grid: Grid) -> DataFrame:
 
 
 def series_rates(samples: DataFrame, range_s: int, grid: Grid) -> DataFrame:
-    """Per-series extrapolated rate at every evaluation time: (metric, series, T, rate)."""
+    """Per-series extrapolated rate at every evaluation time: (metric, series, T, rate). Labels are joined to the rates only."""
+    labels = samples.select("metric", _series_id().alias("series_id"), _series_key().alias("series")).distinct()
     fanned = fan_out(with_previous(samples), range_s, grid)
     in_range_fall = (F.col("prev_t") > F.col("eval_s") - range_s) & (F.col("value") < F.col("prev_v"))
-    agg = fanned.groupBy("metric", "series", "eval_s").agg(
+    agg = fanned.groupBy("metric", "series_id", "eval_s").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("t").alias("t_first"),
         F.max("t").alias("t_last"),
@@ -161,7 +168,7 @@ def series_rates(samples: DataFrame, range_s: int, grid: Grid) -> DataFrame:
     gap_start = F.when(gap_start >= threshold, avg_gap / 2).otherwise(gap_start)
     gap_end = F.when(gap_end >= threshold, avg_gap / 2).otherwise(gap_end)
     to_zero = sampled * F.col("v_first") / F.col("increase")
-    return (
+    rates = (
         agg.withColumn("increase", increase)
         .withColumn("gap_start", gap_start)
         .withColumn("gap_end", gap_end)
@@ -174,11 +181,12 @@ def series_rates(samples: DataFrame, range_s: int, grid: Grid) -> DataFrame:
         .where(sampled > 0)
         .select(
             "metric",
-            "series",
+            "series_id",
             "eval_s",
             (F.col("increase") * (sampled + F.col("gap_start") + F.col("gap_end")) / sampled / range_s).alias("rate"),
         )
     )
+    return rates.join(labels, ["metric", "series_id"]).select("metric", "series", "eval_s", "rate")
 
 
 def eval_ts(T: Column) -> Column:

@@ -113,3 +113,10 @@ def test_incident_errors_by_source(spark):
     inside = [r.rate for r in rates if episode.active_at <= r.eval_ts < episode.resolved_at]
     assert abs(found["a:8080", "/rank"].error_rate - sum(inside) / len(inside)) < 1e-9
     assert all(r.before_rate == 0 for r in found.values())
+
+
+def test_samples_are_sorted_without_their_labels(spark):
+    """A sample is a few numbers; its labels may be hundreds of characters."""
+    samples = spark.sql("SELECT 'm' AS metric, map('uri', repeat('x', 500)) AS labels, timestamp_seconds(id * 10) AS ts, double(id) AS value FROM range(9)")
+    assert max(len(str(tuple(r))) for r in M.with_previous(samples).collect()) < 200
+    assert {r.series[0].value for r in M.series_rates(samples, 30, M.grid_of(samples)).collect()} == {"x" * 500}
