@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from inkline.operators import search as S
 from inkline.operators import text as X
@@ -187,3 +188,14 @@ def test_synonym_impact_equals_the_difference_of_both_answers(spark, tiny):
     assert expected and {tuple(r) for r in search.synonym_impact(spark, tiny, X.SYNONYM_GROUPS, new).collect()} == expected
     assert search.synonym_impact(spark, tiny, new, new).isEmpty()
     assert search.synonym_impact(spark, tiny, (), ()).isEmpty()
+
+
+def test_pages_from_one_task_are_marked_in_many(spark):
+    d = docs(spark, [("w-1", "Red <em>ring</em>", "A red, RED ring. No match! -red-", [])])
+    pages = spark.createDataFrame([(1, "w-1")], "query_id bigint, content_id string").coalesce(1)
+    marks = S.highlights(pages, requests(spark, [(1, "search", "red")]).withColumn("highlight", F.lit(True)), d)
+    assert "RepartitionByExpression" in marks._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["field"]: r["fragments"] for r in marks.collect()} == {
+        "title": ["<em>Red</em> <em>ring</em>"],
+        "description": ["A <em>red</em>, <em>RED</em> ring.", "-<em>red</em>-"],
+    }
