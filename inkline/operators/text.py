@@ -53,10 +53,10 @@ def analyze(docs: DataFrame, tokenizer: Tokenizer = tokens) -> DataFrame:
 def text_postings(docs: DataFrame, tokenizer: Tokenizer = tokens) -> DataFrame:
     """Postings of the analysed fields: term frequency and field length per document.
 
-    A document's tokens are all in one task, so the partial aggregation
-    reduces them to distinct (document, term) pairs before the shuffle.
+    Documents are shuffled before they are taken apart, as they are much smaller
+    than their postings.
     """
-    ft = field_tokens(docs, TEXT_FIELDS, tokenizer).withColumn("dl", F.size("tokens").cast("bigint"))
+    ft = field_tokens(docs.repartition("content_id"), TEXT_FIELDS, tokenizer).withColumn("dl", F.size("tokens").cast("bigint"))
     return (
         ft.select("field", "content_id", "dl", F.explode("tokens").alias("term"))
         .groupBy("field", "term", "content_id", "dl")

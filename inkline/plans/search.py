@@ -48,7 +48,7 @@ def write_index(docs: DataFrame, path: str, tokenizer=tokens) -> None:
     """Write postings (sorted by field and term) and field statistics under the new folder ``path``."""
     (
         X.postings(docs, tokenizer)
-        .sortWithinPartitions("field", "term", "content_id")
+        .sortWithinPartitions("field", "term")
         .write.partitionBy("field")
         .parquet(f"{path}/postings")
     )
